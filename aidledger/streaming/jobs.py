@@ -65,8 +65,13 @@ class RunningReport:
         return read_upserts(spark, output, self.schema, list(self.keys))
 
 
+_TYPES = {"bigint": T.LongType(), "string": T.StringType(), "date": T.DateType()}
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """A flat schema from ``name type, ...`` text, built without a session."""
+    fields = [part.split() for part in ddl.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[kind], True) for name, kind in fields])
 
 
 PAID_BY_DATE = RunningReport("stream_paid_by_date", ("pay_date",), _schema("pay_date date, total bigint"))
