@@ -78,23 +78,27 @@ def flatten_details(df: DataFrame, name: str, keep: Sequence[str], position: str
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number all rows from 1 in a global order without a single-task window.
 
-    The rows are range-partitioned by the sort, numbered within each partition,
-    and each partition's offset is the count of rows in the partitions before
-    it.  Only one row per partition goes through the small offset window.  The
-    order must be total (no ties) for the numbering to be deterministic.
+    The rows are range-partitioned on the order and sorted within each
+    partition; ``monotonically_increasing_id`` then holds the partition index
+    in its upper bits and the row's place in the partition in its lower 33
+    bits.  The tagged rows are checkpointed to the shared checkpoint folder, so
+    the per-partition counts and the numbered rows come from one fixed
+    partitioning (and survive lost executors).  Each partition's offset is the
+    count of rows in the partitions before it; only one row per partition goes
+    through that small window.  The order must be total (no ties) for the
+    numbering to be deterministic.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.orderBy(*order_cols).withColumn("__part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order_cols))
-    )
-    sizes = local.groupBy("__part").agg(F.max("__local").alias("__size"))
+    ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    tagged = ranged.withColumn("__id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftrightunsigned(F.col("__id"), 33)
+    local = F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__size"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
-    numbered = local.join(F.broadcast(offsets), "__part")
-    return numbered.withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint")).drop(
-        "__part", "__local", "__offset"
-    )
+    numbered = tagged.withColumn("__part", part).join(F.broadcast(offsets), "__part")
+    position = (F.col("__offset") + local + F.lit(1)).cast("bigint")
+    return numbered.withColumn(name, position).drop("__part", "__offset", "__id")
 
 
 def order_by_case(df: DataFrame) -> DataFrame:
