@@ -12,13 +12,17 @@ def _col(c: Column | str) -> Column:
 
 
 def build_xml(record: Column | str, row_tag: str) -> Column:
-    """One XML element per row from a struct column, on one line.
+    """One XML element per row from a struct column, always on one line.
 
     Fields become child elements in struct order, null fields are left out, and
     a struct holding one array becomes a wrapper element with one child per item.
+    Elements are written with no white space between them, so a line break can
+    only come from text; it is written as the character reference ``&#10;``,
+    which any XML parser reads back as the same character.
     """
     xml = F.to_xml(_col(record), {"rowTag": row_tag, "indent": ""})
-    return F.regexp_replace(xml, r"\n\z", "")
+    one_line = F.regexp_replace(xml, r"\n\z", "")
+    return F.replace(one_line, F.lit("\n"), F.lit("&#10;"))
 
 
 def xml_descendants(xml: Column | str, tag: str) -> Column:

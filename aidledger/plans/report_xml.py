@@ -21,7 +21,7 @@ from aidledger.model import Ledger
 from aidledger.operators import reports as R
 from aidledger.plans.reports import PAYMENT_LINES_SQL, _paid_items_sql
 from aidledger.plans.tables import output_folder
-from aidledger.sources.xml import read_xml, write_xml
+from aidledger.sources.xml import read_document_trailer, read_xml_document, write_xml
 
 
 def _wrap(items: Column, item_tag: str, fields: dict[str, str]) -> Column:
@@ -51,8 +51,8 @@ def write_granted_by_case_xml(report: DataFrame, path: str) -> None:
 
 def read_granted_by_case_xml(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a granted-by-case document, each with the document's total."""
-    rows = read_xml(spark, path, "BeviljadTid", _GRANTED_CASE_SCHEMA)
-    total = read_xml(spark, path, "Total", "_VALUE bigint").agg(F.max("_VALUE"))
+    rows = read_xml_document(spark, path, "BeviljadTid", _GRANTED_CASE_SCHEMA)
+    total = read_document_trailer(spark, path, "Total").agg(F.max("Total"))
     back = rows.select(*[F.col(tag).alias(src) for tag, src in _GRANTED_CASE_TAGS.items()])
     return back.withColumn("grand_total", total.scalar()).orderBy("case_id")
 
@@ -92,7 +92,7 @@ def write_payments_by_case_xml(report: DataFrame, path: str) -> None:
 
 def read_payments_by_case_xml(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a payments-by-case document with the report's columns."""
-    rows = read_xml(spark, path, "Arende", _CASE_SCHEMA)
+    rows = read_xml_document(spark, path, "Arende", _CASE_SCHEMA)
     return rows.select(
         F.col("Arendenummer").alias("case_id"),
         F.col("Totalsumma").alias("total"),
@@ -129,7 +129,7 @@ def write_paid_by_date_xml(report: DataFrame, path: str) -> None:
 
 def read_paid_by_date_xml(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a paid-by-date document with the report's columns."""
-    rows = read_xml(spark, path, "Datum", _DATE_SCHEMA)
+    rows = read_xml_document(spark, path, "Datum", _DATE_SCHEMA)
     return rows.select(
         F.col("UtbetDatum").alias("pay_date"),
         F.col("Totalsumma").alias("total"),
@@ -157,7 +157,7 @@ def write_granted_periods_xml(report: DataFrame, path: str) -> None:
 
 def read_granted_periods_xml(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a granted-periods document with the report's columns, in report order."""
-    rows = read_xml(spark, path, "BeviljadTid", _PERIOD_SCHEMA)
+    rows = read_xml_document(spark, path, "BeviljadTid", _PERIOD_SCHEMA)
     back = rows.select(*[F.col(tag).alias(src) for tag, src in _PERIOD_TAGS.items()])
     return back.orderBy(
         F.col("support_name").asc_nulls_first(),

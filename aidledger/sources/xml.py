@@ -1,15 +1,17 @@
 """XML documents: write a DataFrame as one document in ordered parts, read rows back.
 
 A document is written by every task in parallel: each row is rendered as one
-element with ``to_xml`` on the executors, the rows are range-sorted, and the
-text writer stores each sorted partition as one part file.  The first part
-opens the root element and the last one closes it, so the part files read in
-name order (``cat part-*``) form one well-formed document.  No task or driver
-ever holds the whole document.
-
-Reading uses Spark's XML source, which scans for row elements in every part.
-Text keeps its outer spaces, and a value that does not fit its declared type
-fails the read.
+element on one line with ``to_xml`` on the executors, the rows are
+range-sorted, and the text writer stores each sorted partition as one part
+file.  The first part opens the root element and the last one closes it, so
+the part files read in name order (``cat part-*``) form one well-formed
+document.  No task or driver ever holds the whole document.
+
+Because every row element is one line, ``read_xml_document`` reads such a
+document back in parallel as text lines and parses each row line with
+``from_xml``.  ``read_xml`` reads any set of well-formed documents (one per
+file) with Spark's XML source.  Both keep the outer spaces of text and fail on
+a value that does not fit its declared type.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aidledger.functions.xml import build_xml
+from aidledger.functions.xml import build_xml, xml_fields
 
 XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
@@ -89,3 +91,56 @@ def read_xml(
         reader = reader.option(key, value)
     paths = [path] if isinstance(path, str) else list(path)
     return reader.load(paths)
+
+
+def document_elements(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """The element lines (rows and trailer) of documents written by ``write_xml``, as ``value``."""
+    paths = [path] if isinstance(path, str) else list(path)
+    lines = spark.read.text(paths)
+    value = F.col("value")
+    return lines.where(~value.startswith("<?xml") & ~value.startswith("</") & (value != F.lit("")))
+
+
+def read_xml_document(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    row_tag: str,
+    schema: T.StructType | str,
+) -> DataFrame:
+    """Rows of a document written by ``write_xml``, parsed in parallel with the declared schema."""
+    if isinstance(schema, str):
+        names = [part.strip().split()[0] for part in _top_level_fields(schema)]
+    else:
+        names = schema.fieldNames()
+    value = F.col("value")
+    rows = document_elements(spark, path).where(
+        value.startswith(f"<{row_tag}>") | value.startswith(f"<{row_tag}/>")
+    )
+    parsed = rows.select(xml_fields("value", schema).alias("__row"))
+    return parsed.select(*[F.col("__row")[n].alias(n) for n in names])
+
+
+def read_document_trailer(spark: SparkSession, path: str | Sequence[str], tag: str, kind: str = "bigint") -> DataFrame:
+    """The value of the trailer element ``<tag>`` written as the root's last child: one column ``tag``."""
+    value = F.col("value")
+    lines = document_elements(spark, path).where(value.startswith(f"<{tag}>") | value.startswith(f"<{tag}/>"))
+    wrapped = F.concat(F.lit("<__doc>"), value, F.lit("</__doc>"))
+    return lines.select(xml_fields(wrapped, f"{tag} {kind}")[tag].alias(tag))
+
+
+def _top_level_fields(ddl: str) -> list[str]:
+    """Split ``a bigint, b struct<x: int, y: string>`` into its top-level fields."""
+    fields, depth, current = [], 0, []
+    for ch in ddl:
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        if ch == "," and depth == 0:
+            fields.append("".join(current))
+            current = []
+        else:
+            current.append(ch)
+    if "".join(current).strip():
+        fields.append("".join(current))
+    return fields

@@ -13,7 +13,7 @@ from aidledger.functions.xml import build_xml, xml_descendants, xml_fields
 from aidledger.model import create_tables
 from aidledger.operators import reports as R
 from aidledger.plans import report_xml as X
-from aidledger.sources.xml import read_xml, write_xml
+from aidledger.sources.xml import read_document_trailer, read_xml, read_xml_document, write_xml
 
 from tests.ledger_rows import rows
 
@@ -47,6 +47,19 @@ def test_document_in_many_parts_is_one_ordered_document(spark, scratch):
     children = [n for n in root.childNodes if n.nodeType == n.ELEMENT_NODE]
     assert children[-1].tagName == "Total"
     assert children[-1].firstChild.data == str(sum(range(500)))
+    back = read_xml_document(spark, f"{scratch}/doc", "Row", "Id bigint, Text string")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    assert read_document_trailer(spark, f"{scratch}/doc", "Total").collect()[0][0] == sum(range(500))
+
+
+def test_line_breaks_in_text_survive_a_document_in_parts(spark, scratch):
+    # Made-up descriptions holding line breaks, carriage returns and markup.
+    texts = ["a\nb", "c\r\nd", "\n", " x < y & z ", ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 40)], "Id bigint, Text string").repartition(5)
+    write_xml(df, f"{scratch}/doc", "Root", "Row", order=["Id"])
+    back = read_xml_document(spark, f"{scratch}/doc", "Row", "Id bigint, Text string")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    xml.dom.minidom.parseString(_document(f"{scratch}/doc"))
 
 
 def test_empty_report_is_still_a_document(spark, scratch):
