@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidledger.operators.summaries import grand_total
+from aidledger.sources.tables import write_table
 
 
 def append_total_row(df: DataFrame, value: str = "amount", kind: str = "row_kind") -> DataFrame:
@@ -81,16 +82,16 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
     The rows are range-partitioned on the order and sorted within each
     partition; ``monotonically_increasing_id`` then holds the partition index
     in its upper bits and the row's place in the partition in its lower 33
-    bits.  The tagged rows are checkpointed to the shared checkpoint folder, so
-    the per-partition counts and the numbered rows come from one fixed
-    partitioning (and survive lost executors).  Each partition's offset is the
+    bits.  The tagged rows are written once as a table in the shared folder
+    and read back, so the per-partition counts and the numbered rows come from
+    one fixed partitioning (and survive lost executors).  Each partition's offset is the
     count of rows in the partitions before it; only one row per partition goes
     through that small window.  The order must be total (no ties) for the
     numbering to be deterministic.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = ranged.withColumn("__id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = write_table(ranged.withColumn("__id", F.monotonically_increasing_id()), "numbered_rows")
     part = F.shiftrightunsigned(F.col("__id"), 33)
     local = F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
     sizes = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__size"))

@@ -244,7 +244,7 @@ def case_overview(spark: SparkSession, root: str) -> DataFrame:
     the case-level sum as one row per plan.
     """
     t = Ledger.parquet(spark, root)
-    cases = t.cases.join(t.support_forms, "support_code", "left")
+    cases = L.lookup_description(t.cases, t.support_forms, "support_code", "left")
     grants = t.grant_periods.groupBy("case_id").agg(F.count(F.lit(1)).alias("grant_periods"))
     per_plan = t.payments.groupBy("plan_id").agg(F.count(F.lit(1)).alias("n"))
     plans = (

@@ -20,7 +20,7 @@ from aidledger.functions.text import xml_escape
 from aidledger.model import Ledger
 from aidledger.operators import reports as R
 from aidledger.plans.reports import PAYMENT_LINES_SQL, _paid_items_sql
-from aidledger.plans.tables import output_folder
+from aidledger.sources.tables import output_folder
 from aidledger.sources.xml import read_document_trailer, read_xml_document, write_xml
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from aidledger.model import Ledger
 from aidledger.operators import reports as R
-from aidledger.plans.tables import write_table
+from aidledger.operators.reshape import order_by_case
+from aidledger.operators.summaries import with_grand_total
+from aidledger.sources.tables import write_table
 
 # Grant and payment lines in SQL: the same joins and measure as the operators,
 # used as the common prefix of the reference queries below.
@@ -140,8 +142,13 @@ PLANNED_BY_DATE_SQL = _nest_items_sql("Planerad")
 def report_granted_by_case(
     spark: SparkSession, root: str, year: int = 2009, output: str | None = None
 ) -> DataFrame:
-    """Amount granted per case at one year's rates, with the grand total; see R.report_granted_by_case."""
-    report = R.report_granted_by_case(Ledger.parquet(spark, root), year)
+    """Amount granted per case at one year's rates, with the grand total; see R.report_granted_by_case.
+
+    The per-case sums are written once and read back, so the grand total is
+    summed over that table rather than by running the grant joins again.
+    """
+    per_case = write_table(R.granted_by_case(Ledger.parquet(spark, root), year), "granted_by_case")
+    report = order_by_case(with_grand_total(per_case, "amount", "grand_total"))
     return write_table(report, "report_granted_by_case", output, order=["case_id"])
 
 

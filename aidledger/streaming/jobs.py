@@ -115,7 +115,7 @@ def granted_by_case_aggregate(t: Ledger, links: DataFrame, year: int = 2009) ->
 def granted_periods_aggregate(t: Ledger, periods: DataFrame) -> DataFrame:
     """Running amount per period bounds and support description of arriving periods."""
     forms = L.cases_with_form(t).select("case_id", "support_name")
-    priced_links = t.grant_period_rates.join(t.rates, "rate_id", "inner")
+    priced_links = t.grant_period_rates.join(L.broadcast_if_small(t.rates), "rate_id", "inner")
     lines = periods.join(forms, "case_id", "inner").join(priced_links, "grant_period_id", "inner")
     return lines.groupBy("period_start", "period_end", "support_name").agg(
         F.sum(period_amount()).alias("amount")
