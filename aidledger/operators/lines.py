@@ -9,7 +9,8 @@ Join order is chosen for scale.  The hot case and the hot rate never become a
 shuffle key on the large side:
 
 * rates (fixed size) are joined to the bridge tables first, as a broadcast
-  once a bounded count has shown the rate table small (``broadcast_if_small``);
+  once the table set has counted the rate table and found it small
+  (``Ledger.is_small``); rates filtered or named from it keep that hint;
 * payment plans are checked against cases before payments meet them, so the
   payment side joins on ``plan_id``, which has no heavy keys;
 * cases are joined to their support form before they meet granted periods.
@@ -31,28 +32,6 @@ from aidledger.model import Ledger
 PAID = "Utbetald"
 PLANNED = "Planerad"
 
-# Most rows a code or rate table may have to be broadcast to every executor.
-# Forms of support, kinds of amount and rates keep the same few rows at every
-# ledger size; the bound is checked on the data, not assumed.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a bounded count proves it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large table
-    costs little.  Beyond the bound the join stays a shuffle join, where
-    adaptive execution splits the partitions of a hot key (one rate id on a
-    tenth of all rate links, one support code on many cases).  A streaming
-    frame is returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_children(parent: DataFrame, child: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """One-to-many inner equi-join of a parent table to its child rows."""
     return parent.join(child, on, "inner")
@@ -64,7 +43,7 @@ def join_rates(periods: DataFrame, bridge: DataFrame, rates: DataFrame, on: str)
     The bridge meets the rate table first; the rate table has a fixed size, so
     this join is a broadcast and the hot rate id is never shuffled on.
     """
-    priced_links = bridge.join(broadcast_if_small(rates), "rate_id", "inner")
+    priced_links = bridge.join(rates, "rate_id", "inner")
     return periods.join(priced_links, on, "inner")
 
 
@@ -77,10 +56,11 @@ def require_match(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> D
 def lookup_description(df: DataFrame, dim: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Resolve a code to its description by a join to a code table.
 
-    Code tables are broadcast once their size is checked: a shuffle on a code
-    would put every row sharing that code into one task.
+    A code table from the table set arrives with a broadcast hint once its
+    size is checked: a shuffle on a code would put every row sharing that code
+    into one task.
     """
-    return df.join(broadcast_if_small(dim), on, how)
+    return df.join(dim, on, how)
 
 
 def filter_status(df: DataFrame, status: str = PAID) -> DataFrame:
@@ -111,8 +91,19 @@ def typed_rates(t: Ledger, year: int | str | None = None, require_type: bool = F
     if year is not None:
         rates = filter_rate_year(rates, year)
     if require_type:
-        rates = require_match(rates, broadcast_if_small(t.rate_types), "rate_type_code")
-    return rates
+        rates = require_match(rates, t.rate_types, "rate_type_code")
+    return _as_small_as(t, rates, "rates")
+
+
+def _as_small_as(t: Ledger, derived: DataFrame, *sources: str) -> DataFrame:
+    """``derived`` hinted for broadcast when the tables it was built from are proven small.
+
+    Used only for frames no larger than their sources: a filter or semi join
+    of the rate table, or its join to the kinds of amount on their unique code.
+    """
+    if all(t.is_small(name) for name in sources):
+        return F.broadcast(derived)
+    return derived
 
 
 def cases_with_form(t: Ledger) -> DataFrame:
@@ -213,4 +204,4 @@ def with_rate_type_name(lines: DataFrame, t: Ledger) -> DataFrame:
 
 def typed_rate_names(t: Ledger) -> DataFrame:
     """Rates joined to their kind of amount: rates without a known kind drop out."""
-    return lookup_description(t.rates, t.rate_types, "rate_type_code")
+    return _as_small_as(t, lookup_description(t.rates, t.rate_types, "rate_type_code"), "rates", "rate_types")

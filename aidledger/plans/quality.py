@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidledger.model import DIMENSIONS, Ledger
+from aidledger.model import Ledger
 from aidledger.operators import lines as L
 from aidledger.sources.tables import output_folder, write_table
 
@@ -34,15 +34,13 @@ def orphan_counts(t: Ledger) -> DataFrame:
     A child row is an orphan when its value is null or equals no target value
     byte for byte.  Each check is one anti join (which keeps null keys) and
     two counts, both global aggregates that always give a row.  Checks against
-    a code or rate table broadcast it once its size is checked, so no shuffle
-    gathers all rows of one code or of the hot rate in one task.
+    a code or rate table broadcast it (the table set checks its size), so no
+    shuffle gathers all rows of one code or of the hot rate in one task.
     """
     parts = []
     for child, column, target, key in REFERENCES:
         rows = t[child].select(F.col(column).alias("__ref"))
         targets = t[target].select(F.col(key).alias("__ref"))
-        if target in DIMENSIONS:
-            targets = L.broadcast_if_small(targets)
         orphans = rows.join(targets, "__ref", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
         total = rows.agg(F.count(F.lit(1)).alias("child_rows"))
         parts.append(
