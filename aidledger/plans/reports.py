@@ -18,7 +18,7 @@ from aidledger.operators.summaries import with_grand_total
 from aidledger.sources.tables import write_table
 
 # Grant and payment lines in SQL: the same joins and measure as the operators,
-# used as the common prefix of the reference queries below.
+# used as the common prefix of the SQL statements below.
 GRANT_LINES_SQL = """
 grant_lines AS (
   SELECT gp.grant_period_id, gp.case_id, sf.support_name, gp.period_start, gp.period_end,

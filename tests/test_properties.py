@@ -65,7 +65,7 @@ def test_split_totals_equal_the_sum_of_payment_lines(spark, data_dir):
     assert split_total == line_total
 
 
-def test_reference_counting_is_never_below_split_counting(spark, data_dir):
+def test_counting_a_day_once_per_status_is_never_below_split_counting(spark, data_dir):
     t = Ledger.parquet(spark, f"{data_dir}/sf0.01")
     counted = {r.case_id: r.total for r in R.report_payments_by_case(t).collect()}
     split = {r.case_id: r.total for r in R.report_payments_by_case(t, split_by_status=True).collect()}
