@@ -71,17 +71,24 @@ def nest_case_payments(day_rows: DataFrame) -> DataFrame:
     return report
 
 
-def report_payments_by_case(
+def payments_by_case(
     t: Ledger, case_ids: Sequence[int] | None = None, split_by_status: bool = False
 ) -> DataFrame:
-    """Each case's payment days with total, paid and planned sums.
+    """Each case's payment days with total, paid and planned sums, in no particular row order.
 
     Columns ``case_id, total, paid, planned, payments`` where ``payments`` is
     the list of ``(pay_date, status, amount)`` ordered by date, status, amount
-    with nulls first.  Ordered by case.  ``total`` includes every status, so
-    it is not ``paid + planned``.
+    with nulls first.  ``total`` includes every status, so it is not
+    ``paid + planned``.
     """
-    return order_by_case(nest_case_payments(payment_day_rows(t, split_by_status, case_ids)))
+    return nest_case_payments(payment_day_rows(t, split_by_status, case_ids))
+
+
+def report_payments_by_case(
+    t: Ledger, case_ids: Sequence[int] | None = None, split_by_status: bool = False
+) -> DataFrame:
+    """``payments_by_case`` ordered by case."""
+    return order_by_case(payments_by_case(t, case_ids, split_by_status))
 
 
 def paid_items(t: Ledger, status: str = L.PAID, keep_null_dates: bool = False) -> DataFrame:
@@ -97,24 +104,33 @@ def paid_items(t: Ledger, status: str = L.PAID, keep_null_dates: bool = False) -
     return items
 
 
-def report_paid_by_date(t: Ledger, status: str = L.PAID) -> DataFrame:
-    """Amount paid per date and its items by kind of amount, ordered by date.
+def paid_by_date(t: Ledger, status: str = L.PAID) -> DataFrame:
+    """Amount paid per date and its items by kind of amount, in no particular row order.
 
     Columns ``pay_date, total, items`` where ``items`` lists ``(rate_type_name,
     amount)`` by name then amount.  Lines without a pay date are left out.
     """
     items = paid_items(t, status)
-    report = items.groupBy("pay_date").agg(
+    return items.groupBy("pay_date").agg(
         S.zero_if_null(F.sum("amount")).alias("total"),
         S.nest_details(["rate_type_name", "amount"], "items"),
     )
-    return report.orderBy("pay_date")
 
 
-def report_granted_periods(t: Ledger) -> DataFrame:
-    """Amount granted per period bounds and support description, across cases.
+def report_paid_by_date(t: Ledger, status: str = L.PAID) -> DataFrame:
+    """``paid_by_date`` ordered by date."""
+    return paid_by_date(t, status).orderBy("pay_date")
+
+
+def granted_periods(t: Ledger) -> DataFrame:
+    """Amount granted per period bounds and support description, across cases, unordered.
 
-    Columns ``period_start, period_end, support_name, amount``, ordered by
-    description (binary, nulls first) then bounds.  Rates need no known kind.
+    Columns ``period_start, period_end, support_name, amount``.  Rates need no
+    known kind.
     """
-    return order_by_description(S.sum_by_period(L.grant_lines(t)))
+    return S.sum_by_period(L.grant_lines(t))
+
+
+def report_granted_periods(t: Ledger) -> DataFrame:
+    """``granted_periods`` ordered by description (binary, nulls first), then bounds."""
+    return order_by_description(granted_periods(t))

@@ -297,7 +297,7 @@ FROM day_rows
 
 def paid_items_flat(spark: SparkSession, root: str) -> DataFrame:
     """The paid-by-date report's items, one row each with its place and the date's total."""
-    report = R.report_paid_by_date(Ledger.parquet(spark, root))
+    report = R.paid_by_date(Ledger.parquet(spark, root))
     flat = flatten_details(report.withColumnRenamed("total", "date_total"), "items", ["pay_date", "date_total"])
     return flat.select(
         "pay_date", F.col("position").cast("int").alias("position"), "rate_type_name", "amount", "date_total"
@@ -317,7 +317,7 @@ FROM paid_items
 
 def case_statement_rows(spark: SparkSession, root: str, case_ids: Sequence[int] = (14, 15, 16)) -> DataFrame:
     """Printable statement rows: each payment day of the cases, then total, paid and planned."""
-    report = R.report_payments_by_case(Ledger.parquet(spark, root), case_ids=case_ids)
+    report = R.payments_by_case(Ledger.parquet(spark, root), case_ids=case_ids)
     rows = append_case_footers(report)
     return rows.select(
         "case_id", F.col("position").cast("int").alias("position"), "row_kind", "pay_date", "status", "amount"

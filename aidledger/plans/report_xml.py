@@ -105,7 +105,7 @@ def read_payments_by_case_xml(spark: SparkSession, path: str) -> DataFrame:
 def report_payments_by_case_xml(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The payments-by-case report written as nested XML and read back."""
     path = output_folder(spark, "report_payments_by_case_xml", output)
-    write_payments_by_case_xml(R.report_payments_by_case(Ledger.parquet(spark, root)), path)
+    write_payments_by_case_xml(R.payments_by_case(Ledger.parquet(spark, root)), path)
     return read_payments_by_case_xml(spark, path)
 
 
@@ -140,7 +140,7 @@ def read_paid_by_date_xml(spark: SparkSession, path: str) -> DataFrame:
 def report_paid_by_date_xml(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The paid-by-date report written as nested XML and read back."""
     path = output_folder(spark, "report_paid_by_date_xml", output)
-    write_paid_by_date_xml(R.report_paid_by_date(Ledger.parquet(spark, root)), path)
+    write_paid_by_date_xml(R.paid_by_date(Ledger.parquet(spark, root)), path)
     return read_paid_by_date_xml(spark, path)
 
 
@@ -169,7 +169,7 @@ def read_granted_periods_xml(spark: SparkSession, path: str) -> DataFrame:
 def report_granted_periods_xml(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The granted-periods report written as one XML document and read back."""
     path = output_folder(spark, "report_granted_periods_xml", output)
-    write_granted_periods_xml(R.report_granted_periods(Ledger.parquet(spark, root)), path)
+    write_granted_periods_xml(R.granted_periods(Ledger.parquet(spark, root)), path)
     return read_granted_periods_xml(spark, path)
 
 
@@ -205,7 +205,7 @@ def paid_by_date_element(report: DataFrame) -> DataFrame:
 
 def build_paid_by_date_xml(spark: SparkSession, root: str) -> DataFrame:
     """One XML element per pay date holding its paid total and its items."""
-    return paid_by_date_element(R.report_paid_by_date(Ledger.parquet(spark, root)))
+    return paid_by_date_element(R.paid_by_date(Ledger.parquet(spark, root)))
 
 
 BUILD_PAID_BY_DATE_XML_SQL = f"""

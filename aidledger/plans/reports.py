@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from aidledger.model import Ledger
 from aidledger.operators import reports as R
-from aidledger.operators.reshape import order_by_case
 from aidledger.operators.summaries import with_grand_total
 from aidledger.sources.tables import write_table
 
@@ -148,7 +147,7 @@ def report_granted_by_case(
     summed over that table rather than by running the grant joins again.
     """
     per_case = write_table(R.granted_by_case(Ledger.parquet(spark, root), year), "granted_by_case")
-    report = order_by_case(with_grand_total(per_case, "amount", "grand_total"))
+    report = with_grand_total(per_case, "amount", "grand_total")
     return write_table(report, "report_granted_by_case", output, order=["case_id"])
 
 
@@ -159,7 +158,7 @@ def report_payments_by_case(
     output: str | None = None,
 ) -> DataFrame:
     """Each case's payment days and sums, a day counted once per status."""
-    report = R.report_payments_by_case(Ledger.parquet(spark, root), case_ids, split_by_status=False)
+    report = R.payments_by_case(Ledger.parquet(spark, root), case_ids, split_by_status=False)
     return write_table(report, "report_payments_by_case", output, order=["case_id"])
 
 
@@ -170,7 +169,7 @@ def report_payments_by_case_split(
     output: str | None = None,
 ) -> DataFrame:
     """Each case's payment days and sums, each date and status summed on its own."""
-    report = R.report_payments_by_case(Ledger.parquet(spark, root), case_ids, split_by_status=True)
+    report = R.payments_by_case(Ledger.parquet(spark, root), case_ids, split_by_status=True)
     return write_table(report, "report_payments_by_case_split", output, order=["case_id"])
 
 
@@ -178,19 +177,19 @@ def report_paid_by_date(
     spark: SparkSession, root: str, status: str = "Utbetald", output: str | None = None
 ) -> DataFrame:
     """Amount paid per date with its breakdown by kind of amount."""
-    report = R.report_paid_by_date(Ledger.parquet(spark, root), status)
+    report = R.paid_by_date(Ledger.parquet(spark, root), status)
     return write_table(report, "report_paid_by_date", output, order=["pay_date"])
 
 
 def planned_by_date(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Amount planned per date with its breakdown by kind of amount."""
-    report = R.report_paid_by_date(Ledger.parquet(spark, root), "Planerad")
+    report = R.paid_by_date(Ledger.parquet(spark, root), "Planerad")
     return write_table(report, "planned_by_date", output, order=["pay_date"])
 
 
 def report_granted_periods(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Amount granted per period bounds and support description."""
-    report = R.report_granted_periods(Ledger.parquet(spark, root))
+    report = R.granted_periods(Ledger.parquet(spark, root))
     order = [
         F.col("support_name").asc_nulls_first(),
         F.col("period_start").asc_nulls_first(),
