@@ -140,6 +140,44 @@ def grant_lines(t: Ledger, rates: DataFrame | None = None) -> DataFrame:
     )
 
 
+def priced_grant_periods(t: Ledger, rates: DataFrame | None = None) -> DataFrame:
+    """Granted periods priced per rate link, before their case is looked up.
+
+    Columns: ``grant_period_id, case_id, period_start, period_end, rate_id,
+    rate_type_code, unit_amount, line_amount`` and any column the caller added
+    to ``rates``.  No join here is keyed by case.  Sums per case are taken over
+    these rows first and meet their case afterwards (``with_case_form``), so
+    the join on the case key sees one row per case, however heavy the case.
+    """
+    rates = t.rates if rates is None else rates
+    lines = join_rates(t.grant_periods, t.grant_period_rates, rates, "grant_period_id")
+    return lines.select(
+        "grant_period_id",
+        "case_id",
+        "period_start",
+        "period_end",
+        "rate_id",
+        "rate_type_code",
+        "unit_amount",
+        period_amount().alias("line_amount"),
+        *_extra_rate_columns(rates),
+    )
+
+
+def with_case_form(per_case: DataFrame, t: Ledger) -> DataFrame:
+    """Rows keyed by ``case_id`` joined to their case's ``support_name``.
+
+    Rows of unknown cases, or of cases without a support form row, drop out,
+    as they do from the grant lines.  Meant for rows already summed per case.
+    """
+    return per_case.join(cases_with_form(t).select("case_id", "support_name"), "case_id", "inner")
+
+
+def require_case(per_case: DataFrame, t: Ledger) -> DataFrame:
+    """Rows keyed by ``case_id`` whose case exists; meant for rows already summed per case."""
+    return require_match(per_case, t.cases, "case_id")
+
+
 def _extra_rate_columns(rates: DataFrame) -> list[str]:
     """Columns a caller added to the rate table, such as ``rate_type_name``."""
     return [c for c in rates.columns if c not in ("rate_id", "rate_type_code", "unit_amount")]
@@ -164,6 +202,7 @@ def payment_lines(
     rates: DataFrame | None = None,
     payments: DataFrame | None = None,
     with_form: bool = False,
+    check_cases: bool = True,
 ) -> DataFrame:
     """Priced payment lines.
 
@@ -173,10 +212,14 @@ def payment_lines(
     unit_amount, line_amount`` (plus ``support_name`` with ``with_form``, which
     also drops cases without a support form) and any column the caller added
     to ``rates``.  ``payments`` may be a filtered or streaming payments table.
+
+    With ``check_cases=False`` plans are not checked against the case table;
+    a caller that sums by case then drops unknown cases from its sums with
+    ``require_case``, a join that sees one row per case and key.
     """
     payments = t.payments if payments is None else payments
     rates = t.rates if rates is None else rates
-    plans = valid_plans(t, with_form)
+    plans = valid_plans(t, with_form) if check_cases or with_form else t.payment_plans
     paid = payments.join(plans, "plan_id", "inner")
     periods = priced_payment_periods(t, rates)
     lines = paid.join(periods, "payment_id", "inner")

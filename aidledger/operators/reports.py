@@ -30,8 +30,14 @@ def granted_lines_of_year(t: Ledger, year: int | str = 2009) -> DataFrame:
 
 
 def granted_by_case(t: Ledger, year: int | str = 2009) -> DataFrame:
-    """``case_id, support_name, amount`` at one year's rates."""
-    return S.sum_by_case(granted_lines_of_year(t, year))
+    """``case_id, support_name, amount`` at one year's rates.
+
+    Lines are summed per case before the case and its form are joined, so
+    the heavy case reaches that join as one row.
+    """
+    rates = L.typed_rates(t, year=year, require_type=True)
+    per_case = S.sum_by(L.priced_grant_periods(t, rates), "case_id")
+    return L.with_case_form(per_case, t).select("case_id", "support_name", "amount")
 
 
 def report_granted_by_case(t: Ledger, year: int | str = 2009) -> DataFrame:
@@ -51,13 +57,16 @@ def payment_day_rows(t: Ledger, split_by_status: bool = False, case_ids: Sequenc
     By default each (case, date, status) row carries the whole day's sum for
     the case, so a day with a paid and a planned payment counts twice in the
     case total.  ``split_by_status`` sums each status separately instead.
+    Unknown cases are dropped from the (case, date, status) sums, after the
+    lines are summed, so that check never meets the heavy case's raw lines.
     """
-    lines = L.payment_lines(t)
+    lines = L.payment_lines(t, check_cases=False)
     if case_ids is not None:
         lines = L.select_cases(lines, case_ids)
+    day_sums = L.require_case(S.status_day_sums(lines), t)
     if split_by_status:
-        return S.split_payment_rows(lines)
-    return S.distinct_payment_rows(lines)
+        return day_sums
+    return S.day_total_rows(day_sums)
 
 
 def nest_case_payments(day_rows: DataFrame) -> DataFrame:

@@ -84,7 +84,12 @@ def distinct_payment_rows(lines: DataFrame) -> DataFrame:
     A day with two statuses gives two rows, each with the whole day's sum, so
     totals over these rows count such a day once per status.
     """
-    with_day = case_day_total(status_day_sums(lines))
+    return day_total_rows(status_day_sums(lines))
+
+
+def day_total_rows(day_sums: DataFrame) -> DataFrame:
+    """Per-(case, date, status) sums turned into rows carrying the whole day's sum."""
+    with_day = case_day_total(day_sums)
     return with_day.select("case_id", "pay_date", "status", F.col("day_total").alias("amount"))
 
 

@@ -9,7 +9,7 @@ from aidledger.functions.periods import ends_with_year, period_length, rate_year
 from aidledger.model import Ledger
 from aidledger.operators import lines as L
 from aidledger.operators import summaries as S
-from aidledger.operators.reports import granted_by_case, granted_lines_of_year
+from aidledger.operators.reports import granted_by_case
 from aidledger.operators.reshape import append_total_row, number_rows
 from aidledger.plans.reports import GRANT_LINES_SQL, PAYMENT_LINES_SQL
 
@@ -22,10 +22,11 @@ def _year_rates(t: Ledger) -> DataFrame:
 
 def granted_by_case_all_rates(spark: SparkSession, root: str) -> DataFrame:
     """Amount granted and number of grant lines per case, over every rate."""
-    lines = L.grant_lines(Ledger.parquet(spark, root))
-    return lines.groupBy("case_id", "support_name").agg(
+    t = Ledger.parquet(spark, root)
+    per_case = L.priced_grant_periods(t).groupBy("case_id").agg(
         F.sum("line_amount").alias("amount"), F.count(F.lit(1)).alias("lines")
     )
+    return L.with_case_form(per_case, t).select("case_id", "support_name", "amount", "lines")
 
 
 GRANTED_BY_CASE_ALL_RATES_SQL = f"""
@@ -38,8 +39,10 @@ FROM grant_lines GROUP BY case_id, support_name
 def granted_by_case_and_year(spark: SparkSession, root: str) -> DataFrame:
     """Amount granted per case and rate year, every year in one pass."""
     t = Ledger.parquet(spark, root)
-    lines = L.grant_lines(t, _year_rates(t))
-    return lines.groupBy("case_id", "rate_year", "support_name").agg(F.sum("line_amount").alias("amount"))
+    per_case = L.priced_grant_periods(t, _year_rates(t)).groupBy("case_id", "rate_year").agg(
+        F.sum("line_amount").alias("amount")
+    )
+    return L.with_case_form(per_case, t).select("case_id", "rate_year", "support_name", "amount")
 
 
 _RATE_YEAR_SQL = """
@@ -94,8 +97,7 @@ GROUP BY rt.rate_type_name, support_name
 
 def granted_grand_total(spark: SparkSession, root: str, year: int = 2009) -> DataFrame:
     """One row: the amount granted at one year's rates, 0 when nothing matches."""
-    lines = granted_lines_of_year(Ledger.parquet(spark, root), year)
-    return S.grand_total(lines, "line_amount", "grand_total")
+    return S.grand_total(granted_by_case(Ledger.parquet(spark, root), year), "amount", "grand_total")
 
 
 GRANTED_GRAND_TOTAL_SQL = f"""
@@ -155,12 +157,12 @@ FROM periods
 def granted_weeks_by_case(spark: SparkSession, root: str) -> DataFrame:
     """Per case: granted periods, granted weeks and periods with reversed bounds."""
     t = Ledger.parquet(spark, root)
-    periods = L.require_match(t.grant_periods, t.cases, "case_id")
-    return periods.groupBy("case_id").agg(
+    per_case = t.grant_periods.groupBy("case_id").agg(
         F.count(F.lit(1)).alias("periods"),
         F.sum(period_length()).alias("weeks"),
         F.count_if(F.col("period_end") < F.col("period_start")).alias("reversed"),
     )
+    return L.require_case(per_case, t)
 
 
 GRANTED_WEEKS_BY_CASE_SQL = """
@@ -175,13 +177,14 @@ GROUP BY gp.case_id
 def granted_vs_paid_by_case(spark: SparkSession, root: str) -> DataFrame:
     """Per case, granted over all rates against paid, and the balance.
 
-    Both sides are summed per case before they meet, so the outer join sees
-    one row per case on each side.
+    Both sides are summed per case before they meet each other or the case
+    table, so every join on the case key sees one row per case on each side.
     """
     t = Ledger.parquet(spark, root)
-    granted = L.grant_lines(t).groupBy("case_id").agg(F.sum("line_amount").alias("granted"))
-    paid_lines = L.payment_lines(t, payments=L.filter_status(t.payments, L.PAID))
-    paid = paid_lines.groupBy("case_id").agg(F.sum("line_amount").alias("paid"))
+    granted = L.priced_grant_periods(t).groupBy("case_id").agg(F.sum("line_amount").alias("granted"))
+    granted = L.with_case_form(granted, t).drop("support_name")
+    paid_lines = L.payment_lines(t, payments=L.filter_status(t.payments, L.PAID), check_cases=False)
+    paid = L.require_case(paid_lines.groupBy("case_id").agg(F.sum("line_amount").alias("paid")), t)
     both = granted.join(paid, "case_id", "full_outer")
     return both.select(
         "case_id",

@@ -16,9 +16,12 @@ from aidledger.operators.reshape import append_case_footers, flatten_details
 from aidledger.plans.reports import PAYMENT_LINES_SQL, _DAY_ROWS_SQL, _paid_items_sql
 
 
-def _paid_lines(t: Ledger, rates: DataFrame | None = None, with_form: bool = False) -> DataFrame:
+def _paid_lines(
+    t: Ledger, rates: DataFrame | None = None, with_form: bool = False, check_cases: bool = True
+) -> DataFrame:
     """Payment lines with status exactly 'Utbetald'; the filter reaches the payments scan."""
-    return L.payment_lines(t, rates=rates, payments=L.filter_status(t.payments, L.PAID), with_form=with_form)
+    payments = L.filter_status(t.payments, L.PAID)
+    return L.payment_lines(t, rates=rates, payments=payments, with_form=with_form, check_cases=check_cases)
 
 
 def paid_by_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -161,8 +164,9 @@ def top_cases_by_paid(spark: SparkSession, root: str, k: int = 100) -> DataFrame
     The limit is the feature: a per-partition top-k is merged into the final
     ``k`` rows, and only those ``k`` rows are numbered.
     """
-    lines = _paid_lines(Ledger.parquet(spark, root)).where(F.col("line_amount").isNotNull())
-    paid = lines.groupBy("case_id").agg(F.sum("line_amount").alias("paid"))
+    t = Ledger.parquet(spark, root)
+    lines = _paid_lines(t, check_cases=False).where(F.col("line_amount").isNotNull())
+    paid = L.require_case(lines.groupBy("case_id").agg(F.sum("line_amount").alias("paid")), t)
     order = [F.col("paid").desc(), F.col("case_id").asc()]
     top = paid.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -221,7 +225,8 @@ GROUP BY rt.rate_type_name
 
 def case_day_double_count(spark: SparkSession, root: str) -> DataFrame:
     """Case days with two or more statuses, which the payments report counts once per status."""
-    day_sums = S.status_day_sums(L.payment_lines(Ledger.parquet(spark, root)))
+    t = Ledger.parquet(spark, root)
+    day_sums = L.require_case(S.status_day_sums(L.payment_lines(t, check_cases=False)), t)
     days = day_sums.groupBy("case_id", "pay_date").agg(
         F.count(F.lit(1)).alias("statuses"), F.sum("amount").alias("day_total")
     )
