@@ -274,3 +274,54 @@ SELECT c.case_id, c.support_code, sf.support_name,
          WHERE p.case_id = c.case_id) AS payments
 FROM cases c LEFT JOIN support_forms sf ON sf.support_code = c.support_code
 """
+
+
+def weeks_granted_vs_paid_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per case, rate year and kind of amount: weeks granted against weeks paid.
+
+    Weeks are summed period lengths over the rate links of rates whose id ends
+    in a four-digit year and whose kind is known; paid weeks count only lines
+    with status exactly 'Utbetald'.  ``excess_weeks`` is paid minus granted, so
+    a positive value marks weeks paid beyond the grant.  Granted weeks count
+    for cases with a support form, as in the grant reports.  Each side is
+    summed per key before the two meet or the case key is joined.
+    """
+    t = Ledger.parquet(spark, root)
+    keys = ["case_id", "rate_year", "rate_type_code"]
+    rates = _year_rates(t)
+    granted = L.priced_grant_periods(t, rates).groupBy(*keys).agg(F.sum(period_length()).alias("granted"))
+    granted = L.with_case_form(granted, t).drop("support_name")
+    paid_lines = L.payment_lines(t, rates=rates, payments=L.filter_status(t.payments, L.PAID), check_cases=False)
+    paid = L.require_case(paid_lines.groupBy(*keys).agg(F.sum(period_length()).alias("paid")), t)
+    both = granted.join(paid, keys, "full_outer")
+    return both.select(
+        *keys,
+        S.zero_if_null(F.col("granted")).alias("granted_weeks"),
+        S.zero_if_null(F.col("paid")).alias("paid_weeks"),
+    ).withColumn("excess_weeks", F.col("paid_weeks") - F.col("granted_weeks"))
+
+
+WEEKS_GRANTED_VS_PAID_BY_YEAR_SQL = f"""
+WITH {GRANT_LINES_SQL},{PAYMENT_LINES_SQL},
+yr AS (
+  SELECT rate_id, CAST(right(rate_id, 4) AS INTEGER) AS rate_year FROM rates
+  WHERE length(rate_id) >= 4 AND regexp_full_match(right(rate_id, 4), '[0-9]{{4}}')
+    AND rate_type_code IN (SELECT rate_type_code FROM rate_types)
+),
+g AS (
+  SELECT case_id, rate_year, rate_type_code, SUM(period_end - period_start + 1) AS weeks
+  FROM grant_lines JOIN yr USING (rate_id) GROUP BY case_id, rate_year, rate_type_code
+),
+p AS (
+  SELECT case_id, rate_year, rate_type_code, SUM(period_end - period_start + 1) AS weeks
+  FROM payment_lines JOIN yr USING (rate_id) WHERE status = 'Utbetald'
+  GROUP BY case_id, rate_year, rate_type_code
+)
+SELECT COALESCE(g.case_id, p.case_id) AS case_id, COALESCE(g.rate_year, p.rate_year) AS rate_year,
+       COALESCE(g.rate_type_code, p.rate_type_code) AS rate_type_code,
+       CAST(COALESCE(g.weeks, 0) AS BIGINT) AS granted_weeks,
+       CAST(COALESCE(p.weeks, 0) AS BIGINT) AS paid_weeks,
+       CAST(COALESCE(p.weeks, 0) - COALESCE(g.weeks, 0) AS BIGINT) AS excess_weeks
+FROM g FULL OUTER JOIN p
+  ON g.case_id = p.case_id AND g.rate_year = p.rate_year AND g.rate_type_code = p.rate_type_code
+"""

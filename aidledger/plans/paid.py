@@ -347,3 +347,42 @@ UNION ALL SELECT case_id, CAST(k + 1 AS INTEGER), 'total', NULL, NULL, total FRO
 UNION ALL SELECT case_id, CAST(k + 2 AS INTEGER), 'paid', NULL, NULL, paid FROM n
 UNION ALL SELECT case_id, CAST(k + 3 AS INTEGER), 'planned', NULL, NULL, planned FROM n
 """
+
+
+def case_payment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per case: its pay dates, the first and last, and the longest gap between consecutive ones.
+
+    Any status counts; payments without a date are left out.  The payments
+    are first reduced to distinct (case, pay date) pairs with a partial
+    aggregate, so the window that finds each gap holds one row per calendar
+    date of a case, however many payments the case has.  ``longest_gap_days``
+    is null for a case paid on a single date.
+    """
+    t = Ledger.parquet(spark, root)
+    dated = t.payments.where(F.col("pay_date").isNotNull()).join(t.payment_plans, "plan_id", "inner")
+    days = L.require_case(dated.select("case_id", "pay_date").distinct(), t)
+    previous = F.lag("pay_date").over(Window.partitionBy("case_id").orderBy("pay_date"))
+    gaps = days.withColumn("gap", F.datediff("pay_date", previous))
+    return gaps.groupBy("case_id").agg(
+        F.count(F.lit(1)).alias("pay_dates"),
+        F.min("pay_date").alias("first_date"),
+        F.max("pay_date").alias("last_date"),
+        F.max("gap").cast("int").alias("longest_gap_days"),
+    )
+
+
+CASE_PAYMENT_GAPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT pl.case_id, p.pay_date
+  FROM payments p JOIN payment_plans pl ON pl.plan_id = p.plan_id
+  WHERE p.pay_date IS NOT NULL AND pl.case_id IN (SELECT case_id FROM cases)
+),
+g AS (
+  SELECT case_id, pay_date,
+         datediff('day', LAG(pay_date) OVER (PARTITION BY case_id ORDER BY pay_date), pay_date) AS gap
+  FROM d
+)
+SELECT case_id, COUNT(*) AS pay_dates, MIN(pay_date) AS first_date, MAX(pay_date) AS last_date,
+       CAST(MAX(gap) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY case_id
+"""
