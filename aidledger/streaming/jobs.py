@@ -26,14 +26,17 @@ from aidledger.streaming.upsert import read_upserts, upsert_writer
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A ledger table read as a stream: every Parquet file ``<name>*.parquet`` under ``root``.
+    """A ledger table read as a stream from the paths matching ``<root>/<name>*.parquet``.
 
-    New files landing in ``root`` are picked up by later micro-batches.
+    A match may be one Parquet file or a table folder of part files, so both
+    ``payments.parquet`` and ``payments.parquet/part-*.parquet`` are read, and
+    new files matching the pattern or landing in a matched folder are picked
+    up by later micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 @dataclass(frozen=True)

@@ -68,3 +68,11 @@ def test_replayed_batch_replaces_its_own_output(spark, scratch):
     write(spark.createDataFrame([(3, 30)], schema), 2)
     got = sorted(tuple(r) for r in read_upserts(spark, f"{scratch}/t", schema, ["k"]).collect())
     assert got == [(1, 10), (2, 25), (3, 30)]
+
+
+def test_table_stored_as_a_folder_of_parts_streams_whole(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    payments = spark.read.schema(SCHEMAS["payments"]).parquet(f"{root}/payments.parquet")
+    payments.repartition(5).write.parquet(f"{scratch}/source/payments.parquet")
+    final = streaming.stream_paid_by_date(spark, root, source=f"{scratch}/source")
+    assert_same_rows(final, root, streaming.STREAM_PAID_BY_DATE_SQL)
