@@ -72,3 +72,55 @@ def test_only_checked_tables_are_broadcast(large_cluster, data_dir):
     assert broadcast_keys
     for line in broadcast_keys:
         assert "rate_id" in line or "rate_type_code" in line or "support_code" in line
+
+
+OFFSET = 10**12
+
+
+def _ledger_with_hot_case(spark, root: str, folder: str) -> str:
+    """The tables plus a second copy of every grant and payment chain, all under case 15.
+
+    The copies get new ids (offset by ``OFFSET``), so case 15 then holds at
+    least half of all granted periods, plans, payments and their lines.
+    """
+    from aidledger.model import SCHEMAS
+    from pyspark.sql import functions as F
+
+    def read(name):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}.parquet")
+
+    def shifted(name, *ids, case=False):
+        df = read(name)
+        cols = []
+        for c in df.columns:
+            if c in ids:
+                cols.append((F.col(c) + F.lit(OFFSET)).alias(c))
+            elif case and c == "case_id":
+                cols.append(F.lit(15).cast("bigint").alias(c))
+            else:
+                cols.append(F.col(c))
+        return read(name).unionByName(df.select(*cols))
+
+    tables = {name: read(name) for name in SCHEMAS}
+    tables["grant_periods"] = shifted("grant_periods", "grant_period_id", case=True)
+    tables["grant_period_rates"] = shifted("grant_period_rates", "grant_period_id")
+    tables["payment_plans"] = shifted("payment_plans", "plan_id", case=True)
+    tables["payments"] = shifted("payments", "payment_id", "plan_id")
+    tables["payment_periods"] = shifted("payment_periods", "payment_period_id", "payment_id")
+    tables["payment_period_rates"] = shifted("payment_period_rates", "payment_period_id")
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_hot_case_joins_are_split_and_exact(large_cluster, data_dir, scratch):
+    root = _ledger_with_hot_case(large_cluster, f"{data_dir}/odd", f"{scratch}/hot")
+    for job, sql in [
+        (reports.grant_lines, reports.GRANT_LINES_QUERY_SQL),
+        (reports.payment_lines, reports.PAYMENT_LINES_QUERY_SQL),
+    ]:
+        df = job(large_cluster, root)
+        assert_same_rows(df, root, sql)
+        final_plan = _executed_plan(df).split("Initial Plan")[0]
+        case_joins = [line for line in final_plan.splitlines() if "SortMergeJoin" in line and "case_id" in line]
+        assert case_joins and all("SortMergeJoin(skew=true)" in line for line in case_joins), case_joins
