@@ -6,7 +6,7 @@ make both visible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidledger.model import Ledger
@@ -175,3 +175,55 @@ SELECT status, COUNT(*) AS rows,
        CASE WHEN status = 'Utbetald' THEN 'paid' WHEN status = 'Planerad' THEN 'planned' ELSE 'other' END AS bucket
 FROM payments GROUP BY status
 """
+
+
+def overlapping_grant_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Granted periods that begin while an earlier-starting period of the same case still runs.
+
+    Bounds compare as plain numbers.  ``covered_until`` is the latest end among
+    the case's periods that start before this one (null if none);
+    ``same_start_periods`` counts the case's periods starting in the same
+    week, this one included.  A period is listed when ``covered_until`` reaches
+    its start or another period starts in the same week.  Periods of unknown
+    cases are left out.
+
+    A case's periods are first reduced to one row per start week (a partial
+    aggregate), so the window that carries the latest end forward holds one
+    row per calendar week of a case, however many periods the case has.
+    """
+    t = Ledger.parquet(spark, root)
+    periods = t.grant_periods
+    starts = L.require_case(
+        periods.groupBy("case_id", "period_start").agg(
+            F.count(F.lit(1)).alias("same_start_periods"), F.max("period_end").alias("latest_end")
+        ),
+        t,
+    )
+    earlier = Window.partitionBy("case_id").orderBy("period_start").rowsBetween(Window.unboundedPreceding, -1)
+    reach = starts.select(
+        "case_id", "period_start", "same_start_periods", F.max("latest_end").over(earlier).alias("covered_until")
+    )
+    flagged = periods.join(reach, ["case_id", "period_start"], "inner").where(
+        (F.col("covered_until") >= F.col("period_start")) | (F.col("same_start_periods") >= 2)
+    )
+    return flagged.select(
+        "case_id", "grant_period_id", "period_start", "period_end", "covered_until", "same_start_periods"
+    )
+
+
+OVERLAPPING_GRANT_PERIODS_SQL = """
+WITH gp AS (SELECT * FROM grant_periods WHERE case_id IN (SELECT case_id FROM cases)),
+s AS (
+  SELECT case_id, period_start, COUNT(*) AS same_start_periods, MAX(period_end) AS latest_end
+  FROM gp GROUP BY case_id, period_start
+),
+w AS (
+  SELECT case_id, period_start, same_start_periods,
+         MAX(latest_end) OVER (PARTITION BY case_id ORDER BY period_start
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_until
+  FROM s
+)
+SELECT gp.case_id, gp.grant_period_id, gp.period_start, gp.period_end, w.covered_until, w.same_start_periods
+FROM gp JOIN w ON w.case_id = gp.case_id AND w.period_start = gp.period_start
+WHERE w.covered_until >= gp.period_start OR w.same_start_periods >= 2
+"""

@@ -100,3 +100,37 @@ def test_weeks_granted_vs_paid_by_year(spark, scratch):
     assert got == _expected_weeks(table_rows)
     # Case 14: payment 1 pays 4 weeks; payment 2 (4 weeks) was sent twice and counts twice.
     assert got[(14, 2009, "G")] == (20, 4 + 2 * 4, 12 - 20)
+
+
+def test_overlapping_grant_periods(spark, scratch):
+    from aidledger.plans import quality
+
+    # Made-up periods for the test: overlaps, a shared start week, a reversed and an open period.
+    periods = ROWS["grant_periods"] + [
+        (6, 14, 200910, 200915),
+        (7, 14, 200904, 200906),
+        (8, 16, 200930, 200920),
+        (9, 16, 200925, None),
+        (10, 16, 200925, 200926),
+        (11, 99, 200904, 200950),
+        (12, 99, 200905, 200906),
+    ]
+    table_rows = rows(grant_periods=periods)
+    root = _write(spark, scratch, table_rows)
+    got = {
+        (r.case_id, r.grant_period_id): (r.covered_until, r.same_start_periods)
+        for r in quality.overlapping_grant_periods(spark, root).collect()
+    }
+    cases = {c for c, _ in table_rows["cases"]}
+    expected = {}
+    for pid, case, start, end in periods:
+        if case not in cases:
+            continue
+        same_case = [(s, e) for p2, c2, s, e in periods if c2 == case]
+        ends = [e for s, e in same_case if s < start and e is not None]
+        covered = max(ends) if ends else None
+        same = sum(1 for s, _ in same_case if s == start)
+        if (covered is not None and covered >= start) or same >= 2:
+            expected[(case, pid)] = (covered, same)
+    assert got == expected
+    assert (14, 6) in got and (16, 10) in got and (16, 9) in got and not any(c == 99 for c, _ in got)
