@@ -141,7 +141,7 @@ PLANNED_BY_DATE_SQL = _nest_items_sql("Planerad")
 def report_granted_by_case(
     spark: SparkSession, root: str, year: int = 2009, output: str | None = None
 ) -> DataFrame:
-    """Amount granted per case at one year's rates, with the grand total; see R.report_granted_by_case.
+    """Amount granted per case at one year's rates, with the grand total on every row.
 
     The per-case sums are written once and read back, so the grand total is
     summed over that table rather than by running the grant joins again.
