@@ -110,3 +110,76 @@ def test_payments_by_case_equals_plain_python(spark, rows):
         r.case_id: (r.total, r.paid, r.planned, [(p.pay_date, p.status, p.amount) for p in r.payments]) for r in got
     }
     assert as_dict == expected_report(rows)
+
+
+GRANT_RATES = [("A2009", "A", 10), ("a2009", "A", 3), ("B2009", "B", 4), ("A2009 ", "A", 5), ("C2010", "A", None), ("X2009", "X", 2)]
+FORMS = [("SM", "Study aid"), ("SX", "Study aid"), ("SH", None)]
+
+
+@st.composite
+def grant_ledgers(draw):
+    # Made-up grant rows: codes without a form, two codes sharing a name, a null name,
+    # rate ids with a trailing space or lower case, a kind without a name, null bounds.
+    case_ids = sorted(draw(st.sets(st.integers(1, 5), min_size=1)))
+    cases = [(c, draw(st.sampled_from(["SM", "SX", "SH", "ZZ"]))) for c in case_ids]
+    periods = []
+    for gid in range(1, draw(st.integers(1, 9)) + 1):
+        start = draw(st.integers(200901, 200905))
+        end = draw(st.one_of(st.none(), st.integers(200899, 200908)))
+        periods.append((gid, draw(st.sampled_from(case_ids + [9])), start, end))
+    ids = [p[0] for p in periods] + [99]
+    rate_ids = [r for r, _, _ in GRANT_RATES] + ["Q2009"]
+    links = draw(st.lists(st.tuples(st.sampled_from(ids), st.sampled_from(rate_ids)), min_size=3, max_size=14))
+    return {
+        "cases": cases,
+        "support_forms": FORMS,
+        "rates": GRANT_RATES,
+        "rate_types": [("A", "Grant"), ("B", "Loan")],
+        "grant_periods": periods,
+        "grant_period_rates": links,
+    }
+
+
+def expected_grant_reports(rows):
+    names = dict(rows["support_forms"])
+    case_name = {c: names[code] for c, code in rows["cases"] if code in names}
+    rates = {r: (kind, u) for r, kind, u in rows["rates"]}
+    kinds = {k for k, _ in rows["rate_types"]}
+    periods = {g: (c, s, e) for g, c, s, e in rows["grant_periods"]}
+    lines = []
+    for gid, rate in rows["grant_period_rates"]:
+        if gid not in periods or rate not in rates or periods[gid][0] not in case_name:
+            continue
+        case, start, end = periods[gid]
+        kind, u = rates[rate]
+        amount = None if end is None or u is None else (end - start + 1) * u
+        lines.append((case, case_name[case], start, end, rate, kind, amount))
+
+    def sql_sum(values):
+        values = [v for v in values if v is not None]
+        return sum(values) if values else None
+
+    by_case = defaultdict(list)
+    for case, name, _s, _e, rate, kind, amount in lines:
+        if rate.endswith("2009") and kind in kinds:
+            by_case[(case, name)].append(amount)
+    per_case = sorted((case, name, sql_sum(a)) for (case, name), a in by_case.items())
+    grand = sum(a for _, _, a in per_case if a is not None)
+    granted_by_case = [(c, n, a, grand) for c, n, a in per_case]
+    by_period = defaultdict(list)
+    for _case, name, start, end, _rate, _kind, amount in lines:
+        by_period[(start, end, name)].append(amount)
+    periods_report = sorted(
+        ((s, e, n, sql_sum(a)) for (s, e, n), a in by_period.items()),
+        key=lambda r: _nulls_first((r[2], r[0], r[1])),
+    )
+    return granted_by_case, periods_report
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=grant_ledgers())
+def test_grant_reports_equal_plain_python(spark, rows):
+    t = create_tables(spark, rows)
+    by_case, periods = expected_grant_reports(rows)
+    assert [tuple(r) for r in R.report_granted_by_case(t).collect()] == by_case
+    assert [tuple(r) for r in R.report_granted_periods(t).collect()] == periods
