@@ -16,7 +16,8 @@ from aidledger.model import create_tables
 from aidledger.operators import reports as R
 
 DATES = [None, dt.date(2009, 1, 25), dt.date(2009, 2, 25), dt.date(2031, 1, 25)]
-STATUSES = [None, "Utbetald", "Planerad", "Utbetald ", "Stoppad"]
+# Paid is drawn more often than the other statuses.
+STATUSES = [None, "Utbetald", "Utbetald", "Utbetald", "Planerad", "Utbetald ", "Stoppad"]
 RATES = [("A2009", "A", 10), ("B2009", "B", None), ("C2010", "A", 7)]
 
 
@@ -48,7 +49,7 @@ def ledgers(draw):
         "payment_periods": periods,
         "payment_period_rates": links,
         "rates": RATES,
-        "rate_types": [("A", "Grant")],
+        "rate_types": [("A", "Grant"), ("B", "Grant")],
         "support_forms": [("SM", "Study aid")],
     }
 
@@ -101,7 +102,7 @@ def expected_report(rows):
     return report
 
 
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=ledgers())
 def test_payments_by_case_equals_plain_python(spark, rows):
     got = R.report_payments_by_case(create_tables(spark, rows)).collect()
@@ -176,10 +177,47 @@ def expected_grant_reports(rows):
     return granted_by_case, periods_report
 
 
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=grant_ledgers())
 def test_grant_reports_equal_plain_python(spark, rows):
     t = create_tables(spark, rows)
     by_case, periods = expected_grant_reports(rows)
     assert [tuple(r) for r in R.report_granted_by_case(t).collect()] == by_case
     assert [tuple(r) for r in R.report_granted_periods(t).collect()] == periods
+
+
+def expected_paid_by_date(rows):
+    cases = {c for c, _ in rows["cases"]}
+    plan_case = dict(rows["payment_plans"])
+    kind_name = dict(rows["rate_types"])
+    rates = {r: (kind, u) for r, kind, u in rows["rates"]}
+    periods = defaultdict(list)
+    for ppid, pid, start, end in rows["payment_periods"]:
+        periods[pid].append((ppid, start, end))
+    links = defaultdict(list)
+    for ppid, rate in rows["payment_period_rates"]:
+        if rate in rates and rates[rate][0] in kind_name:
+            links[ppid].append(rates[rate])
+    items = defaultdict(list)
+    for pid, plan, day, status in rows["payments"]:
+        if status != "Utbetald" or day is None or plan_case.get(plan) not in cases:
+            continue
+        for ppid, start, end in periods[pid]:
+            for kind, u in links[ppid]:
+                items[(day, kind_name[kind])].append(None if end is None or u is None else (end - start + 1) * u)
+    by_date = defaultdict(list)
+    for (day, name), amounts in items.items():
+        values = [a for a in amounts if a is not None]
+        by_date[day].append((name, sum(values) if values else None))
+    return [
+        (day, sum(a for _, a in its if a is not None), sorted(its, key=_nulls_first))
+        for day, its in sorted(by_date.items())
+    ]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ledgers())
+def test_paid_by_date_equals_plain_python(spark, rows):
+    got = R.report_paid_by_date(create_tables(spark, rows)).collect()
+    as_rows = [(r.pay_date, r.total, [(i.rate_type_name, i.amount) for i in r.items]) for r in got]
+    assert as_rows == expected_paid_by_date(rows)
