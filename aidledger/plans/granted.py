@@ -11,7 +11,7 @@ from aidledger.operators import lines as L
 from aidledger.operators import summaries as S
 from aidledger.operators.reports import granted_by_case
 from aidledger.operators.reshape import append_total_row, number_rows
-from aidledger.plans.reports import GRANT_LINES_SQL, PAYMENT_LINES_SQL
+from aidledger.plans.reports import GRANT_LINES_SQL, PAYMENT_LINES_SQL, written_granted_by_case
 
 
 def _year_rates(t: Ledger) -> DataFrame:
@@ -109,8 +109,11 @@ WHERE ends_with(rate_id, '2009') AND rate_type_code IN (SELECT rate_type_code FR
 
 
 def granted_with_total_row(spark: SparkSession, root: str, year: int = 2009) -> DataFrame:
-    """Granted-by-case rows tagged ``case``, then one ``total`` row."""
-    per_case = granted_by_case(Ledger.parquet(spark, root), year)
+    """Granted-by-case rows tagged ``case``, then one ``total`` row.
+
+    The per-case sums are written once, and both the rows and the total read them.
+    """
+    per_case = written_granted_by_case(spark, root, year)
     return append_total_row(per_case).select("row_kind", "case_id", "support_name", "amount")
 
 

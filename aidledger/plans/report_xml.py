@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aidledger.functions.text import xml_escape
 from aidledger.model import Ledger
 from aidledger.operators import reports as R
-from aidledger.plans.reports import PAYMENT_LINES_SQL, _paid_items_sql
+from aidledger.plans.reports import PAYMENT_LINES_SQL, _paid_items_sql, written_granted_by_case
 from aidledger.sources.tables import output_folder
 from aidledger.sources.xml import read_document_trailer, read_xml_document, write_xml
 
@@ -60,9 +60,12 @@ def read_granted_by_case_xml(spark: SparkSession, path: str) -> DataFrame:
 def report_granted_by_case_xml(
     spark: SparkSession, root: str, year: int = 2009, output: str | None = None
 ) -> DataFrame:
-    """The granted-by-case report written as one XML document and read back."""
+    """The granted-by-case report written as one XML document and read back.
+
+    The per-case sums are written once, and both the rows and the total read them.
+    """
     path = output_folder(spark, "report_granted_by_case_xml", output)
-    write_granted_by_case_xml(R.granted_by_case(Ledger.parquet(spark, root), year), path)
+    write_granted_by_case_xml(written_granted_by_case(spark, root, year), path)
     return read_granted_by_case_xml(spark, path)
 
 

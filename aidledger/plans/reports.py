@@ -138,6 +138,15 @@ REPORT_PAID_BY_DATE_SQL = _nest_items_sql("Utbetald")
 PLANNED_BY_DATE_SQL = _nest_items_sql("Planerad")
 
 
+def written_granted_by_case(spark: SparkSession, root: str, year: int = 2009) -> DataFrame:
+    """Per-case granted sums at one year's rates, written once as a table and read back.
+
+    Jobs that use the sums both as rows and for their total read this table
+    twice instead of running the grant joins twice.
+    """
+    return write_table(R.granted_by_case(Ledger.parquet(spark, root), year), "granted_by_case")
+
+
 def report_granted_by_case(
     spark: SparkSession, root: str, year: int = 2009, output: str | None = None
 ) -> DataFrame:
@@ -146,7 +155,7 @@ def report_granted_by_case(
     The per-case sums are written once and read back, so the grand total is
     summed over that table rather than by running the grant joins again.
     """
-    per_case = write_table(R.granted_by_case(Ledger.parquet(spark, root), year), "granted_by_case")
+    per_case = written_granted_by_case(spark, root, year)
     report = with_grand_total(per_case, "amount", "grand_total")
     return write_table(report, "report_granted_by_case", output, order=["case_id"])
 
