@@ -2,10 +2,11 @@
 
 A document is written by every task in parallel: each row is rendered as one
 element on one line with ``to_xml`` on the executors, the rows are
-range-sorted, and the text writer stores each sorted partition as one part
-file.  The first part opens the root element and the last one closes it, so
-the part files read in name order (``cat part-*``) form one well-formed
-document.  No task or driver ever holds the whole document.
+range-sorted when an order is given, and the text writer stores each
+partition as one part file.  The first part opens the root element and the
+last one closes it, so the part files read in name order (``cat part-*``)
+form one well-formed document.  No task or driver ever holds the whole
+document.
 
 Because every row element is one line, ``read_xml_document`` reads such a
 document back in parallel as text lines and parses each row line with
@@ -45,34 +46,32 @@ def write_xml(
 
     Each row becomes ``<row_tag>`` with one child per non-null column, in
     column order; a struct holding one array becomes a wrapper element with one
-    child per item.  ``order`` sorts the rows.  ``trailer``, a scalar string
-    column (for example a scalar subquery rendering a total), is written as
-    the last child of the root.  An existing folder is replaced.
+    child per item.  ``order`` sorts the rows (range partitions, so the sort is
+    spread over tasks); without it the rows keep their partitions.
+    ``trailer``, a scalar string column (for example a scalar subquery
+    rendering a total), is written as the last child of the root.  An existing
+    folder is replaced.
+
+    The document is a union of the opening tag, the rows, the trailer and the
+    closing tag.  A union keeps its inputs' partitions in order and the writer
+    names part files by partition, so the parts read in name order form the
+    document, with no task holding more than its own rows.
     """
-    order = list(order)
-    key_types = {f.name: f.dataType for f in df.schema.fields if f.name in order}
-    rows = df.select(
-        F.lit(1).alias("__section"),
-        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(order)],
-        build_xml(F.struct(*[F.col(c) for c in df.columns]), row_tag).alias("value"),
-    )
+    spark = df.sparkSession
+    ordered = df.orderBy(*order) if order else df
+    rows = ordered.select(build_xml(F.struct(*[F.col(c) for c in df.columns]), row_tag).alias("value"))
 
-    def edge(section: int, text: Column) -> DataFrame:
-        return df.sparkSession.range(1).select(
-            F.lit(section).alias("__section"),
-            *[F.lit(None).cast(key_types[k]).alias(f"__k{i}") for i, k in enumerate(order)],
-            text.alias("value"),
-        )
+    def line(text: Column) -> DataFrame:
+        return spark.range(1, numPartitions=1).select(text.alias("value"))
 
-    parts = [edge(0, F.lit(f"{XML_DECLARATION}<{root_tag}>")), rows]
+    parts = [line(F.lit(f"{XML_DECLARATION}<{root_tag}>")), rows]
     if trailer is not None:
-        parts.append(edge(2, trailer))
-    parts.append(edge(3, F.lit(f"</{root_tag}>")))
-    lines = parts[0]
+        parts.append(line(trailer))
+    parts.append(line(F.lit(f"</{root_tag}>")))
+    document = parts[0]
     for part in parts[1:]:
-        lines = lines.unionByName(part)
-    sort_keys = ["__section"] + [f"__k{i}" for i in range(len(order))]
-    lines.orderBy(*sort_keys).select("value").write.mode("overwrite").text(path)
+        document = document.union(part)
+    document.write.mode("overwrite").text(path)
 
 
 def read_xml(

@@ -52,6 +52,16 @@ def test_document_in_many_parts_is_one_ordered_document(spark, scratch):
     assert read_document_trailer(spark, f"{scratch}/doc", "Total").collect()[0][0] == sum(range(500))
 
 
+def test_document_without_order_keeps_every_partition_as_a_part(spark, scratch):
+    df = spark.range(0, 300, numPartitions=5).select(F.col("id").alias("Id"))
+    write_xml(df, f"{scratch}/doc", "Root", "Row")
+    parts = [f for f in os.listdir(f"{scratch}/doc") if f.startswith("part-")]
+    assert len(parts) >= 7
+    root = xml.dom.minidom.parseString(_document(f"{scratch}/doc")).documentElement
+    ids = sorted(int(e.getElementsByTagName("Id")[0].firstChild.data) for e in root.getElementsByTagName("Row"))
+    assert ids == list(range(300))
+
+
 def test_line_breaks_in_text_survive_a_document_in_parts(spark, scratch):
     # Made-up descriptions holding line breaks, carriage returns and markup.
     texts = ["a\nb", "c\r\nd", "\n", " x < y & z ", ""]
