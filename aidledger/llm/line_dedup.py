@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidledger.llm.components import components
@@ -68,9 +68,11 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     bands = [F.xxhash64(F.lit(k), a, b) for k, (a, b) in enumerate(combinations(names, 2))]
     bands = distinct.select("hash", F.explode(F.array(*bands)).alias("band"))
-    heads = bands.groupBy("band").agg(F.min("hash").alias("a"), F.max("hash").alias("last")).where("a != last")
     # Every line of a band is compared with two of them, so a band of many lines brings no more pairs than lines.
-    pairs = bands.join(heads.select("band", F.explode(F.array("a", "last")).alias("a")), "band").where("hash != a")
+    # The window takes one shuffle of the bands, where grouping and joining back would take two.
+    band = Window.partitionBy("band")
+    bands = bands.select("hash", F.min("hash").over(band).alias("low"), F.max("hash").over(band).alias("high"))
+    pairs = bands.where("low != high").select("hash", F.explode(F.array("low", "high")).alias("a")).where("hash != a")
     pairs = pairs.select(F.least("a", "hash").alias("a"), F.greatest("a", "hash").alias("b"))
     pairs = written(pairs.distinct(), "line-pairs")
 
