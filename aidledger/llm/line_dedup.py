@@ -8,6 +8,7 @@ lines only the first occurrence in the corpus stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,10 +32,10 @@ _LINES = 1 << 31
 _MASKS = [k * ((1 << 64) // HASHES) - (1 << 63) for k in range(HASHES)]
 
 
-def shingles(line: Column) -> Column:
+def shingles(line: Column, hashed: Callable[..., Column] = F.xxhash64) -> Column:
     """Hashes of the line's shingles."""
     words = F.split(line, " ")
-    return F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.xxhash64(a, F.substring(b, 1, NEXT_CHARS)))
+    return F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: hashed(a, F.substring(b, 1, NEXT_CHARS)))
 
 
 def least_after_flip(hashes: str, mask: int) -> Column:
@@ -60,20 +61,23 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     names = [f"least{k}" for k in range(HASHES)]
     minima = [least_after_flip("grams", mask).alias(name) for name, mask in zip(names, _MASKS)]
     distinct = (
-        signed.select("hash", "other_hash", "first", *minima)
+        signed.select("hash", "other_hash", "first", F.size("grams").alias("n"), *minima)
         .groupBy("hash", "other_hash")
-        .agg(F.min("first").alias("first"), *[F.min(n).alias(n) for n in names])
+        .agg(F.min("first").alias("first"), F.min("n").alias("n"), *[F.min(n).alias(n) for n in names])
     )
     distinct = written(distinct, "lines")
 
     bands = [F.xxhash64(F.lit(k), a, b) for k, (a, b) in enumerate(combinations(names, 2))]
-    bands = distinct.select("hash", F.explode(F.array(*bands)).alias("band"))
+    bands = distinct.select(F.struct("hash", "n").alias("own"), F.explode(F.array(*bands)).alias("band"))
     # Every line of a band is compared with two of them, so a band of many lines brings no more pairs than lines.
     # The window takes one shuffle of the bands, where grouping and joining back would take two.
     band = Window.partitionBy("band")
-    bands = bands.select("hash", F.min("hash").over(band).alias("low"), F.max("hash").over(band).alias("high"))
-    pairs = bands.where("low != high").select("hash", F.explode(F.array("low", "high")).alias("a")).where("hash != a")
-    pairs = pairs.select(F.least("a", "hash").alias("a"), F.greatest("a", "hash").alias("b"))
+    bands = bands.select("own", F.min("own").over(band).alias("low"), F.max("own").over(band).alias("high"))
+    pairs = bands.where("low.hash != high.hash").select("own", F.explode(F.array("low", "high")).alias("other"))
+    # Repeated words count here but not in the sets, so this only drops lines far apart in length.
+    alike = 2 * F.least("own.n", "other.n") >= F.greatest("own.n", "other.n")
+    pairs = pairs.where((F.col("own.hash") != F.col("other.hash")) & alike)
+    pairs = pairs.select(F.least("own.hash", "other.hash").alias("a"), F.greatest("own.hash", "other.hash").alias("b"))
     pairs = written(pairs.distinct(), "line-pairs")
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
@@ -83,7 +87,7 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.pmod("first", F.lit(_LINES)).cast("int").alias("at"),
     )
     places = places.groupBy("id").agg(F.collect_list(F.struct("at", "hash")).alias("wanted"))
-    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(places, "id")
+    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropDuplicates(["id"]).join(places, "id")
     bodies = bodies.select(F.split("text", "\n").alias("lines"), "wanted")
     grams = written(_wanted_sets(bodies), "line-sets")
     both = pairs.join(grams.select(F.col("hash").alias("a"), F.col("grams").alias("x")), "a").join(
@@ -108,10 +112,10 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _wanted_sets(bodies: DataFrame) -> DataFrame:
-    """The shingle sets of the wanted lines; of rows that share an id, the first that has the line counts."""
+    """The shingle sets of the wanted lines."""
     picked = bodies.select(F.explode(F.zip_with(F.col("wanted.hash"), F.transform("wanted.at", lambda at: F.get("lines", at)), lambda h, x: F.struct(h.alias("hash"), x.alias("line")))).alias("line"))
-    picked = picked.select("line.*").where(F.xxhash64("line") == F.col("hash")).dropDuplicates(["hash"])
-    return picked.select("hash", F.array_distinct(shingles(F.col("line"))).alias("grams"))
+    picked = picked.select("line.*").where(F.xxhash64("line") == F.col("hash"))
+    return picked.select("hash", F.array_distinct(shingles(F.col("line"), F.hash)).alias("grams"))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

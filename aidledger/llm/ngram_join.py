@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,9 +96,10 @@ def with_sets(docs: DataFrame, text: str, size: int, percent: int, frequent: np.
                 often = np.zeros(len(grams), bool)
                 if len(frequent) and len(grams):
                     often = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams
-                chosen = np.concatenate([grams[~often][:first], grams[often][: max(0, first - int((~often).sum()))]])
+                # Places in the common order: frequent n-grams last.
+                places = np.sort((grams >> np.uint64(2)) | (often.astype("u8") << np.uint64(62)))
                 digests = [int(x.sum(dtype="u8").view("i8")) for x in (mixed(grams), mixed(grams * _FACTORS[1]))]
-                rows.append((len(grams), *digests, chosen.view("i8")))
+                rows.append((len(grams), *digests, places[:first].view("i8")))
             return [list(column) for column in zip(*rows)]
 
         return work
@@ -106,12 +107,33 @@ def with_sets(docs: DataFrame, text: str, size: int, percent: int, frequent: np.
     return with_text_columns(docs, text, fields, start, keep_text=False)
 
 
-def overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets share ``percent`` % of their union.
+def possible(pairs: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets may share enough, judged by the first n-grams of both.
+
+    Up to the place where the shorter list of first n-grams ends, all that the
+    sets share is known; beyond it, they share at most what the smaller rest holds.
+    """
+    one, two = (owners.select(F.col("owner").alias(k), F.col("n").alias(f"n_{k}"), F.col("first").alias(f"first_{k}")) for k in "ab")
+    both = pairs.join(one, "a").join(two, "b")
+    both = both.withColumn("end", F.least(F.element_at("first_a", -1), F.element_at("first_b", -1)))
+    rests = [F.col(f"n_{k}") - F.size(F.filter(f"first_{k}", lambda x: x <= F.col("end"))) for k in "ab"]
+    most = F.size(F.array_intersect("first_a", "first_b")) + F.least(*rests)
+    return both.where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b")
+
+
+def overlaps(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of documents whose sets share ``percent`` % of their union.
 
     A task multiplies blocks of rows: it streams pairs with both rows of the
     sparse matrix, and counts the columns they share.
     """
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = docs.dropDuplicates(["id"]).join(needed, "id", "left_semi")
+    grams = [T.StructField("grams", T.BinaryType())]
+    sets = with_text_columns(
+        texts, "text", grams, lambda: lambda ts: [[ngram_set(t, size).tobytes() for t in ts]], keep_text=False
+    )
+    sets = written(sets, "ngram-rows")
 
     def multiply(batches):
         for batch in batches:
@@ -144,12 +166,12 @@ def alike_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     owners = written(owners, "ngram-owners")
 
     # Who shares one of the first n-grams: each list has a head, another one in each list.
-    lists = owners.select("owner", "n", F.explode("first").alias("gram"))
-    heads = lists.groupBy("gram").agg(
-        F.min(F.struct(F.xxhash64("owner", "gram").alias("order"), "owner", "n")).alias("head"), F.count(F.lit(1)).alias("members")
-    )
-    heads = heads.where("members > 1").select("gram", F.col("head.owner").alias("head"), F.col("head.n").alias("head_n"))
-    lists = written(lists.join(heads, "gram"), "ngram-lists")
+    lists = owners.select(F.struct("owner", "n").alias("own"), F.explode("first").alias("gram"))
+    gram = Window.partitionBy("gram")
+    head = F.min(F.struct(F.xxhash64("own.owner", "gram").alias("order"), "own")).over(gram)
+    lists = lists.select("gram", "own.*", head.alias("head"), F.count(F.lit(1)).over(gram).alias("members"))
+    lists = lists.where("members > 1").select("gram", "owner", "n", F.col("head.own.owner").alias("head"), F.col("head.own.n").alias("head_n"))
+    lists = written(lists, "ngram-lists")
 
     def fits(n, m):
         return (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
@@ -157,18 +179,11 @@ def alike_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     def pair(x, y):
         return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
-    needed = lists.select(F.col("owner").alias("id")).distinct()
-    texts = docs.join(needed, "id", "left_semi")
-    grams = [T.StructField("grams", T.BinaryType())]
-    rows = with_text_columns(
-        texts, "text", grams, lambda: lambda ts: [[ngram_set(t, size).tobytes() for t in ts]], keep_text=False
-    )
-    rows = written(rows.dropDuplicates(["id"]), "ngram-rows")
-
     # First every member against the head of its list.
     tried = lists.where((F.col("owner") != F.col("head")) & fits(F.col("n"), F.col("head_n")))
-    tried = written(tried.select(*pair(F.col("owner"), F.col("head"))).distinct(), "ngram-pairs")
-    links = written(overlaps(tried, rows, percent), "ngram-links")
+    tried = tried.select(*pair(F.col("owner"), F.col("head"))).distinct()
+    tried = written(possible(tried, owners, percent), "ngram-pairs")
+    links = written(overlaps(tried, docs, size, percent), "ngram-links")
     groups = components(links)
 
     # Then all pairs of a list that the links so far leave in different components.
@@ -182,8 +197,9 @@ def alike_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         (F.col("owner") < F.col("owner_2")) & (F.col("component") != F.col("component_2")) & fits(F.col("n"), F.col("n_2"))
     )
     rest = rest.select(*pair(F.col("owner"), F.col("owner_2"))).distinct().join(tried, ["a", "b"], "left_anti")
-    more = written(overlaps(rest, rows, percent), "ngram-links")
-    if not more.isEmpty():
+    rest = written(possible(rest, owners, percent), "ngram-pairs")
+    if not rest.isEmpty():
+        more = written(overlaps(rest, docs, size, percent), "ngram-links")
         groups = components(links.unionByName(more))
 
     named = owners.select(*same, "owner").join(groups.withColumnRenamed("node", "owner"), "owner", "left")
