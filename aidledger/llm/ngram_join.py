@@ -21,7 +21,7 @@ from aidledger.llm.components import components
 from aidledger.llm.corpus import byte_slices, read_table, with_text_columns, written
 
 # At most so many n-grams are known as frequent; they only change the order.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 20
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], "u8")
@@ -66,7 +66,7 @@ def frequent_ngrams(docs: DataFrame, text: str, size: int) -> np.ndarray:
                 if len(kept) > FREQUENT:
                     counts = counts - np.partition(counts, -FREQUENT - 1)[-FREQUENT - 1]
                     kept, counts = kept[counts > 0], counts[counts > 0]
-        often = counts >= 8
+        often = counts >= 2
         yield pa.RecordBatch.from_arrays([pa.array(kept[often].view("i8")), pa.array(counts[often])], ["gram", "n"])
 
     counted = docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -165,10 +165,10 @@ def alike_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     owners = sets.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("owner"), F.any_value("first").alias("first"))
     owners = written(owners, "ngram-owners")
 
-    # Who shares one of the first n-grams: each list has a head, another one in each list.
+    # Who shares one of the first n-grams: each list has a head, which alike lists have in common.
     lists = owners.select(F.struct("owner", "n").alias("own"), F.explode("first").alias("gram"))
     gram = Window.partitionBy("gram")
-    head = F.min(F.struct(F.xxhash64("own.owner", "gram").alias("order"), "own")).over(gram)
+    head = F.min(F.struct(F.xxhash64("own.owner").alias("order"), "own")).over(gram)
     lists = lists.select("gram", "own.*", head.alias("head"), F.count(F.lit(1)).over(gram).alias("members"))
     lists = lists.where("members > 1").select("gram", "owner", "n", F.col("head.own.owner").alias("head"), F.col("head.own.n").alias("head_n"))
     lists = written(lists, "ngram-lists")
