@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STR = T.StringType()
@@ -47,18 +45,6 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Tables whose size does not grow with the ledger: forms of support, kinds of
-# amount and the rate table.  Each is broadcast to the executors once a count
-# has shown it holds at most BROADCAST_MAX_ROWS rows; a larger one is joined by
-# a shuffle, where adaptive execution splits the partitions of a hot key.
-DIMENSIONS: tuple[str, ...] = ("support_forms", "rate_types", "rates")
-BROADCAST_MAX_ROWS = 100_000
-
-# Results of the size check, per Spark application and set of table files.  A
-# table rewritten by Spark gets new file names, so it is counted again.
-_CHECKED: dict[tuple, dict[str, bool]] = {}
-
-
 class Ledger(Mapping[str, DataFrame]):
     """The ten ledger tables as DataFrames, read on first use.
 
@@ -71,7 +57,6 @@ class Ledger(Mapping[str, DataFrame]):
     def __init__(self, loader, frames: Mapping[str, DataFrame] | None = None):
         self._loader = loader
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._small: dict[str, bool] | None = None
 
     @classmethod
     def parquet(cls, spark: SparkSession, root: str) -> Ledger:
@@ -95,60 +80,12 @@ class Ledger(Mapping[str, DataFrame]):
         return Ledger(self._loader, merged)
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The table ``name``; a code or rate table proven small carries a broadcast hint."""
-        frame = self._raw(name)
-        if name in DIMENSIONS and self.is_small(name):
-            return F.broadcast(frame)
-        return frame
-
-    def _raw(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(f"unknown ledger table {name!r}")
         if name not in self._frames:
             self._frames[name] = self._loader(name)
         return self._frames[name]
 
-    def is_small(self, name: str) -> bool:
-        """Whether the code or rate table ``name`` holds at most ``BROADCAST_MAX_ROWS`` rows.
-
-        The three tables are counted together in one job on first use, and
-        each count stops after ``BROADCAST_MAX_ROWS + 1`` rows, so the check
-        stays cheap whatever the tables hold.  The answer is kept for the
-        same files in the same application.  Streaming tables are never small.
-        """
-        if self._small is None:
-            self._small = self._count_dimensions()
-        return self._small.get(name, False)
-
-    def _count_dimensions(self) -> dict[str, bool]:
-        present = {}
-        for name in DIMENSIONS:
-            try:
-                frame = self._raw(name)
-            except KeyError:
-                continue
-            if not frame.isStreaming:
-                present[name] = frame
-        if not present:
-            return {}
-        files = {name: tuple(sorted(frame.inputFiles())) for name, frame in present.items()}
-        key = None
-        if all(files.values()):
-            spark = next(iter(present.values())).sparkSession
-            key = (spark.sparkContext.applicationId, tuple(sorted(files.items())))
-            if key in _CHECKED:
-                return _CHECKED[key]
-        probes = [
-            frame.limit(BROADCAST_MAX_ROWS + 1).select(F.lit(name).alias("name"))
-            for name, frame in present.items()
-        ]
-        counted = reduce(DataFrame.unionByName, probes).groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
-        rows = {r["name"]: r["rows"] for r in counted.collect()}
-        small = {name: rows.get(name, 0) <= BROADCAST_MAX_ROWS for name in present}
-        if key is not None:
-            _CHECKED[key] = small
-        return small
-
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

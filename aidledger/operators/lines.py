@@ -8,9 +8,8 @@ bridge row, a resent payment) count once per copy.
 Join order is chosen for scale.  The hot case and the hot rate never become a
 shuffle key on the large side:
 
-* rates (fixed size) are joined to the bridge tables first, as a broadcast
-  once the table set has counted the rate table and found it small
-  (``Ledger.is_small``); rates filtered or named from it keep that hint;
+* rates are joined to the bridge tables first; Spark broadcasts them while
+  their files are under its size limit, and splits the hot rate beyond it;
 * payment plans are checked against cases before payments meet them, so the
   payment side joins on ``plan_id``, which has no heavy keys;
 * cases are joined to their support form before they meet granted periods.
@@ -92,18 +91,7 @@ def typed_rates(t: Ledger, year: int | str | None = None, require_type: bool = F
         rates = filter_rate_year(rates, year)
     if require_type:
         rates = require_match(rates, t.rate_types, "rate_type_code")
-    return _as_small_as(t, rates, "rates")
-
-
-def _as_small_as(t: Ledger, derived: DataFrame, *sources: str) -> DataFrame:
-    """``derived`` hinted for broadcast when the tables it was built from are proven small.
-
-    Used only for frames no larger than their sources: a filter or semi join
-    of the rate table, or its join to the kinds of amount on their unique code.
-    """
-    if all(t.is_small(name) for name in sources):
-        return F.broadcast(derived)
-    return derived
+    return rates
 
 
 def cases_with_form(t: Ledger) -> DataFrame:
@@ -247,4 +235,4 @@ def with_rate_type_name(lines: DataFrame, t: Ledger) -> DataFrame:
 
 def typed_rate_names(t: Ledger) -> DataFrame:
     """Rates joined to their kind of amount: rates without a known kind drop out."""
-    return _as_small_as(t, lookup_description(t.rates, t.rate_types, "rate_type_code"), "rates", "rate_types")
+    return lookup_description(t.rates, t.rate_types, "rate_type_code")

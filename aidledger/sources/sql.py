@@ -28,7 +28,7 @@ def sql_result(spark: SparkSession, t: Ledger, sql: str, args: Mapping[str, Any]
 
 
 # The default statement: the granted-periods report written as plain SQL over
-# the table names, with the support description as a named parameter-free join.
+# the table names.  ``:rate_ids`` is a pattern that keeps every rate by default.
 DEFAULT_SQL = """
 SELECT gp.period_start, gp.period_end, sf.support_name,
        SUM((gp.period_end - gp.period_start + 1) * r.unit_amount) AS amount
@@ -37,7 +37,7 @@ JOIN grant_period_rates gr ON gr.grant_period_id = gp.grant_period_id
 JOIN rates r ON r.rate_id = gr.rate_id
 JOIN cases c ON c.case_id = gp.case_id
 JOIN support_forms sf ON sf.support_code = c.support_code
-WHERE r.unit_amount >= :min_amount
+WHERE r.rate_id LIKE :rate_ids
 GROUP BY gp.period_start, gp.period_end, sf.support_name
 """
 
@@ -45,5 +45,5 @@ GROUP BY gp.period_start, gp.period_end, sf.support_name
 def run_sql(spark: SparkSession, root: str, sql: str = DEFAULT_SQL, args: Mapping[str, Any] | None = None) -> DataFrame:
     """Run caller-supplied SQL over the tables under ``root``."""
     if sql is DEFAULT_SQL and args is None:
-        args = {"min_amount": 0}
+        args = {"rate_ids": "%"}
     return sql_result(spark, Ledger.parquet(spark, root), sql, args)

@@ -3,8 +3,7 @@
 On small tables Spark broadcasts nearly every join; on a large ledger most
 joins are shuffle joins whose hot partitions (the heavy case, the common rate)
 adaptive execution splits.  These tests force that path: automatic broadcasts
-are off, and every partition counts as skewed.  Only the code and rate tables,
-checked for size by the table set, are still broadcast.
+are off, and every partition counts as skewed.
 """
 
 from __future__ import annotations
@@ -65,13 +64,21 @@ def _executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_only_checked_tables_are_broadcast(large_cluster, data_dir):
-    plan = _executed_plan(R.report_paid_by_date(Ledger.parquet(large_cluster, f"{data_dir}/sf0.01")))
-    assert "SortMergeJoin" in plan
-    broadcast_keys = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
-    assert broadcast_keys
-    for line in broadcast_keys:
-        assert "rate_id" in line or "rate_type_code" in line or "support_code" in line
+def test_spark_size_limit_decides_on_broadcasts(spark, data_dir):
+    """Code and rate tables are broadcast at default settings, and nothing is once broadcasts are off."""
+    report = lambda: R.report_paid_by_date(Ledger.parquet(spark, f"{data_dir}/sf0.01"))
+    broadcast = [line for line in _executed_plan(report()).splitlines() if "BroadcastHashJoin" in line]
+    assert any("rate_id" in line for line in broadcast)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    adaptive = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    try:
+        spark.conf.set(key, "-1")
+        spark.conf.set(adaptive, "-1")
+        plan = _executed_plan(report())
+    finally:
+        spark.conf.unset(key)
+        spark.conf.unset(adaptive)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
 OFFSET = 10**12
