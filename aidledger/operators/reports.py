@@ -60,7 +60,7 @@ def payment_day_rows(t: Ledger, split_by_status: bool = False, case_ids: Sequenc
     Unknown cases are dropped from the (case, date, status) sums, after the
     lines are summed, so that check never meets the heavy case's raw lines.
     """
-    lines = L.payment_lines(t, check_cases=False)
+    lines = L.payment_sums(t, check_cases=False)
     if case_ids is not None:
         lines = L.select_cases(lines, case_ids)
     day_sums = L.require_case(S.status_day_sums(lines), t)
@@ -106,7 +106,8 @@ def paid_items(t: Ledger, status: str = L.PAID, keep_null_dates: bool = False) -
     Only rates with a known kind of amount count; rates meet their kind before
     they meet the lines, so the lookup is a join of two fixed-size tables.
     """
-    lines = L.payment_lines(t, rates=L.typed_rate_names(t), payments=L.filter_status(t.payments, status))
+    payments = L.filter_status(t.payments, status)
+    lines = L.payment_sums(t, rates=L.typed_rate_names(t), payments=payments, by=["rate_type_name"])
     items = S.sum_by_date_and_type(lines)
     if not keep_null_dates:
         items = items.where(F.col("pay_date").isNotNull())

@@ -14,6 +14,7 @@ from aidledger.operators import reports as R
 from aidledger.operators import summaries as S
 from aidledger.operators.reshape import append_case_footers, flatten_details
 from aidledger.plans.reports import PAYMENT_LINES_SQL, _DAY_ROWS_SQL, _paid_items_sql
+from aidledger.sources.tables import write_table
 
 
 def _paid_lines(
@@ -49,7 +50,8 @@ FROM payment_lines WHERE status = 'Utbetald' GROUP BY rate_id
 def paid_by_month_and_type(spark: SparkSession, root: str) -> DataFrame:
     """Amount paid and number of payments per calendar month and kind of amount."""
     t = Ledger.parquet(spark, root)
-    lines = _paid_lines(t, rates=L.typed_rate_names(t)).where(F.col("pay_date").isNotNull())
+    payments = L.filter_status(t.payments, L.PAID).where(F.col("pay_date").isNotNull())
+    lines = L.payment_sums(t, rates=L.typed_rate_names(t), payments=payments, by=["rate_type_name"])
     return lines.groupBy(month_start("pay_date").alias("month"), "rate_type_name").agg(
         F.sum("line_amount").alias("amount"), F.count_distinct("payment_id").alias("payments")
     )
@@ -70,7 +72,9 @@ def paid_by_form_and_year(spark: SparkSession, root: str) -> DataFrame:
 
     The support form is looked up on the plan side, before plans meet payments.
     """
-    lines = _paid_lines(Ledger.parquet(spark, root), with_form=True).where(F.col("pay_date").isNotNull())
+    t = Ledger.parquet(spark, root)
+    payments = L.filter_status(t.payments, L.PAID).where(F.col("pay_date").isNotNull())
+    lines = L.payment_sums(t, payments=payments, with_form=True)
     return lines.groupBy("support_name", F.year("pay_date").alias("pay_year")).agg(
         F.sum("line_amount").alias("amount"), F.count_distinct("case_id").alias("cases")
     )
@@ -89,7 +93,7 @@ GROUP BY 1, 2
 
 def paid_vs_planned_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar month: amounts paid, planned and in any other status."""
-    lines = L.payment_lines(Ledger.parquet(spark, root)).where(F.col("pay_date").isNotNull())
+    lines = L.payment_sums(Ledger.parquet(spark, root)).where(F.col("pay_date").isNotNull())
     status = F.col("status")
     other = status.isNull() | ~status.isin(L.PAID, L.PLANNED)
     return lines.groupBy(month_start("pay_date").alias("month")).agg(
@@ -226,7 +230,7 @@ GROUP BY rt.rate_type_name
 def case_day_double_count(spark: SparkSession, root: str) -> DataFrame:
     """Case days with two or more statuses, which the payments report counts once per status."""
     t = Ledger.parquet(spark, root)
-    day_sums = L.require_case(S.status_day_sums(L.payment_lines(t, check_cases=False)), t)
+    day_sums = L.require_case(S.status_day_sums(L.payment_sums(t, check_cases=False)), t)
     days = day_sums.groupBy("case_id", "pay_date").agg(
         F.count(F.lit(1)).alias("statuses"), F.sum("amount").alias("day_total")
     )
@@ -246,11 +250,14 @@ FROM d WHERE statuses >= 2
 
 
 def payment_rows_with_case_day_total(spark: SparkSession, root: str) -> DataFrame:
-    """Every payment line beside the whole day's total of its case (null dates as one day)."""
+    """Every payment line beside the whole day's total of its case (null dates as one day).
+
+    The lines are written once, and both the rows and the totals read them.
+    """
     lines = L.payment_lines(Ledger.parquet(spark, root))
     cols = ["case_id", "pay_date", "status", "payment_id", "payment_period_id", "rate_id", "line_amount"]
     beside = S.beside_group_total(
-        lines.select(*cols), ["case_id", "pay_date"], "line_amount", "day_total", null_safe=["pay_date"]
+        write_table(lines.select(*cols), "payment_rows"), ["case_id", "pay_date"], "line_amount", "day_total", null_safe=["pay_date"]
     )
     return beside.select(*cols, "day_total")
 
@@ -386,3 +393,67 @@ SELECT case_id, COUNT(*) AS pay_dates, MIN(pay_date) AS first_date, MAX(pay_date
        CAST(MAX(gap) AS INTEGER) AS longest_gap_days
 FROM g GROUP BY case_id
 """
+
+
+def planned_forecast_by_month_and_type(spark: SparkSession, root: str, as_of: str = "2010-07-01") -> DataFrame:
+    """Planned amounts per coming calendar month and kind of amount, from the day ``as_of`` on."""
+    t = Ledger.parquet(spark, root)
+    day = F.to_date(F.lit(as_of))
+    coming = L.filter_status(t.payments, L.PLANNED).where(F.col("pay_date") >= day)
+    sums = L.payment_sums(t, rates=L.typed_rate_names(t), payments=coming, by=["rate_type_name"])
+    month = month_start("pay_date")
+    ahead = (F.year(month) - F.year(day)) * 12 + F.month(month) - F.month(day)
+    return sums.groupBy(month.alias("month"), ahead.alias("months_ahead"), "rate_type_name").agg(
+        F.sum("line_amount").alias("amount")
+    )
+
+
+PLANNED_FORECAST_BY_MONTH_AND_TYPE_SQL = f"""
+WITH {PAYMENT_LINES_SQL}
+SELECT CAST(date_trunc('month', pay_date) AS DATE) AS month,
+       CAST((year(pay_date) - 2010) * 12 + month(pay_date) - 7 AS INTEGER) AS months_ahead,
+       rt.rate_type_name, CAST(SUM(line_amount) AS BIGINT) AS amount
+FROM payment_lines l JOIN rate_types rt ON rt.rate_type_code = l.rate_type_code
+WHERE status = 'Planerad' AND pay_date >= DATE '2010-07-01' GROUP BY 1, 2, 3
+"""
+
+
+def case_statements(t: Ledger) -> DataFrame:
+    """Per case, pay year and kind of amount: paid before the year, in it, and up to its end.
+
+    The window of a case and kind holds one row per year.
+    """
+    payments = L.filter_status(t.payments, L.PAID).where(F.col("pay_date").isNotNull())
+    rates = L.typed_rate_names(t)
+    sums = L.payment_sums(t, rates=rates, payments=payments, by=["rate_type_name"], check_cases=False)
+    years = sums.groupBy("case_id", F.year("pay_date").alias("year"), "rate_type_name").agg(
+        S.zero_if_null(F.sum("line_amount")).alias("paid")
+    )
+    earlier = Window.partitionBy("case_id", "rate_type_name").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    opening = S.zero_if_null(F.sum("paid").over(earlier))
+    statements = L.require_case(years, t).withColumn("opening", opening)
+    closing = (F.col("opening") + F.col("paid")).alias("closing")
+    return statements.select("case_id", "year", "rate_type_name", "opening", "paid", closing)
+
+
+def annual_case_statements(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Yearly statements of every case, written with one folder per year and read back.
+
+    Rows are gathered by year before writing, and large years are split over tasks.
+    """
+    statements = case_statements(Ledger.parquet(spark, root))
+    back = write_table(statements.hint("rebalance", "year"), "annual_case_statements", output, partition_by=["year"])
+    return back.select(*statements.columns)
+
+
+ANNUAL_CASE_STATEMENTS_SQL = f"""
+WITH {PAYMENT_LINES_SQL},
+years AS (
+  SELECT case_id, CAST(year(pay_date) AS INTEGER) AS year, rt.rate_type_name, COALESCE(SUM(line_amount), 0) AS paid
+  FROM payment_lines l JOIN rate_types rt ON rt.rate_type_code = l.rate_type_code
+  WHERE status = 'Utbetald' AND pay_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT y.case_id, y.year, y.rate_type_name, CAST(COALESCE(SUM(e.paid), 0) AS BIGINT) AS opening,
+       CAST(y.paid AS BIGINT) AS paid, CAST(COALESCE(SUM(e.paid), 0) + y.paid AS BIGINT) AS closing
+FROM years y LEFT JOIN years e ON e.case_id = y.case_id AND e.rate_type_name = y.rate_type_name AND e.year < y.year
+GROUP BY y.case_id, y.year, y.rate_type_name, y.paid
+"""

@@ -32,24 +32,18 @@ def orphan_counts(t: Ledger) -> DataFrame:
     """``relation, orphan_rows, child_rows`` for every reference, ten rows.
 
     A child row is an orphan when its value is null or equals no target value
-    byte for byte.  Each check is one anti join (which keeps null keys) and
-    two counts, both global aggregates that always give a row.  Checks against
-    a code or rate table broadcast it (the table set checks its size), so no
-    shuffle gathers all rows of one code or of the hot rate in one task.
+    byte for byte.  Child rows are counted per value first, so each child table
+    is read once and a hot value reaches the join as one row.
     """
     parts = []
     for child, column, target, key in REFERENCES:
-        rows = t[child].select(F.col(column).alias("__ref"))
-        targets = t[target].select(F.col(key).alias("__ref"))
-        orphans = rows.join(targets, "__ref", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
-        total = rows.agg(F.count(F.lit(1)).alias("child_rows"))
-        parts.append(
-            orphans.select(
-                F.lit(f"{child}.{column}").alias("relation"),
-                "orphan_rows",
-                total.scalar().alias("child_rows"),
-            )
+        values = t[child].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        targets = t[target].select(F.col(key).alias("value")).distinct().withColumn("found", F.lit(True))
+        orphan = F.when(F.col("found").isNull(), F.col("n"))
+        counts = values.join(targets, "value", "left").agg(
+            F.coalesce(F.sum(orphan), F.lit(0)).alias("orphan_rows"), F.coalesce(F.sum("n"), F.lit(0)).alias("child_rows")
         )
+        parts.append(counts.select(F.lit(f"{child}.{column}").alias("relation"), "orphan_rows", "child_rows"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

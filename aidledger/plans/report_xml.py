@@ -41,12 +41,12 @@ _GRANTED_CASE_TAGS = {"Arendenummer": "case_id", "Beskrivning": "support_name",
 _GRANTED_CASE_SCHEMA = "Arendenummer bigint, Beskrivning string, Summa bigint"
 
 
-def write_granted_by_case_xml(report: DataFrame, path: str) -> None:
+def write_granted_by_case_xml(report: DataFrame, path: str, year: int = 2009) -> None:
     """Write the granted-by-case report; the grand total is the root's last child."""
     rows = report.select(*[F.col(src).alias(tag) for tag, src in _GRANTED_CASE_TAGS.items()])
     total = report.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("string").alias("t"))
     trailer = F.concat(F.lit("<Total>"), total.scalar(), F.lit("</Total>"))
-    write_xml(rows, path, "BeviljadeTider2009", "BeviljadTid", order=["Arendenummer"], trailer=trailer)
+    write_xml(rows, path, f"BeviljadeTider{year}", "BeviljadTid", order=["Arendenummer"], trailer=trailer)
 
 
 def read_granted_by_case_xml(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +54,7 @@ def read_granted_by_case_xml(spark: SparkSession, path: str) -> DataFrame:
     rows = read_xml_document(spark, path, "BeviljadTid", _GRANTED_CASE_SCHEMA)
     total = read_document_trailer(spark, path, "Total").agg(F.max("Total"))
     back = rows.select(*[F.col(tag).alias(src) for tag, src in _GRANTED_CASE_TAGS.items()])
-    return back.withColumn("grand_total", total.scalar()).orderBy("case_id")
+    return back.withColumn("grand_total", total.scalar())
 
 
 def report_granted_by_case_xml(
@@ -65,7 +65,7 @@ def report_granted_by_case_xml(
     The per-case sums are written once, and both the rows and the total read them.
     """
     path = output_folder(spark, "report_granted_by_case_xml", output)
-    write_granted_by_case_xml(written_granted_by_case(spark, root, year), path)
+    write_granted_by_case_xml(written_granted_by_case(spark, root, year), path, year)
     return read_granted_by_case_xml(spark, path)
 
 
@@ -102,7 +102,7 @@ def read_payments_by_case_xml(spark: SparkSession, path: str) -> DataFrame:
         F.col("Utbetalt").alias("paid"),
         F.col("Planerat").alias("planned"),
         _unwrap("Utbetalningar", "Utbetalning", _PAYMENT_ITEM_TAGS).alias("payments"),
-    ).orderBy("case_id")
+    )
 
 
 def report_payments_by_case_xml(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -137,7 +137,7 @@ def read_paid_by_date_xml(spark: SparkSession, path: str) -> DataFrame:
         F.col("UtbetDatum").alias("pay_date"),
         F.col("Totalsumma").alias("total"),
         _unwrap("Utbetalningar", "Utbetalning", _DATE_ITEM_TAGS).alias("items"),
-    ).orderBy("pay_date")
+    )
 
 
 def report_paid_by_date_xml(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -159,14 +159,9 @@ def write_granted_periods_xml(report: DataFrame, path: str) -> None:
 
 
 def read_granted_periods_xml(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a granted-periods document with the report's columns, in report order."""
+    """Rows of a granted-periods document with the report's columns."""
     rows = read_xml_document(spark, path, "BeviljadTid", _PERIOD_SCHEMA)
-    back = rows.select(*[F.col(tag).alias(src) for tag, src in _PERIOD_TAGS.items()])
-    return back.orderBy(
-        F.col("support_name").asc_nulls_first(),
-        F.col("period_start").asc_nulls_first(),
-        F.col("period_end").asc_nulls_first(),
-    )
+    return rows.select(*[F.col(tag).alias(src) for tag, src in _PERIOD_TAGS.items()])
 
 
 def report_granted_periods_xml(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

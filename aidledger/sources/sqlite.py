@@ -4,20 +4,22 @@ The reader runs on the executors, so every file must be reachable at its path
 from every executor (a shared or mounted file system).  It works in two
 distributed steps:
 
-1. each file is opened read-only and its rowid range is cut into splits of
-   ``rows_per_split`` rows (a table without rowids is one split per file);
+1. each file is opened read-only and its rowids, in order, are cut into splits
+   of ``rows_per_split`` rows (a table without rowids is one split per file);
 2. the splits are spread over tasks and each task reads its rowid range with
    ``sqlite3``, handing rows to Spark as Arrow batches.
 
 Values are then cast to the declared schema by Spark: integers and text pass
 through, dates stored as ``YYYY-MM-DD`` text become dates, and a value that does
-not fit fails the job (ANSI casts).
+not fit fails the job (ANSI casts).  Binary values of text columns are read as
+UTF-8 and fail the job if they are not.
 """
 
 from __future__ import annotations
 
 import sqlite3
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,36 +37,35 @@ def _connect(path: str) -> sqlite3.Connection:
     return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
 
 
+def _rowid_ranges(con: sqlite3.Connection, table: str, rows: int) -> Iterator[tuple[int, int, bool]]:
+    """First and last rowid of every ``rows`` rows in order; one whole split for a table without rowids."""
+    name, after = _quote(table), None
+    while True:
+        later = "" if after is None else f"WHERE rowid > {after}"
+        step = f"SELECT min(id), max(id) FROM (SELECT rowid AS id FROM {name} {later} ORDER BY rowid LIMIT {rows})"
+        try:
+            first, after = con.execute(step).fetchone()
+        except sqlite3.OperationalError as error:
+            if "no such column: rowid" not in str(error):
+                raise
+            yield 0, 0, True
+            return
+        if first is None:
+            return
+        yield first, after, False
+
+
 def _splitter(table: str, rows_per_split: int):
+    schema = pa.schema([("path", pa.string()), ("lo", pa.int64()), ("hi", pa.int64()), ("whole", pa.bool_())])
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"path": [], "lo": [], "hi": [], "whole": []}
             for path in batch.column("path").to_pylist():
                 with _connect(path) as con:
-                    try:
-                        lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(table)}").fetchone()
-                    except sqlite3.OperationalError:
-                        lo, hi = None, None
-                        whole = True
-                    else:
-                        whole = False
-                if whole or lo is None:
-                    out["path"].append(path)
-                    out["lo"].append(0)
-                    out["hi"].append(0)
-                    out["whole"].append(True)
-                    continue
-                start = lo
-                while start <= hi:
-                    end = min(start + rows_per_split - 1, hi)
-                    out["path"].append(path)
-                    out["lo"].append(start)
-                    out["hi"].append(end)
-                    out["whole"].append(False)
-                    start = end + 1
-            yield pa.RecordBatch.from_pydict(
-                out, schema=pa.schema([("path", pa.string()), ("lo", pa.int64()), ("hi", pa.int64()), ("whole", pa.bool_())])
-            )
+                    ranges = _rowid_ranges(con, table, rows_per_split)
+                    while some := list(islice(ranges, 10_000)):
+                        rows = [{"path": path, "lo": lo, "hi": hi, "whole": whole} for lo, hi, whole in some]
+                        yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return split
 
@@ -89,7 +90,7 @@ def _to_raw(value, kind: pa.DataType):
     if value is None:
         return None
     if kind == pa.string():
-        return value if isinstance(value, str) else str(value)
+        return value.decode() if isinstance(value, bytes) else str(value)
     return value
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 import sqlite3
 
 from aidledger.model import SCHEMAS
-from aidledger.sources.sqlite import read_sqlite
+from aidledger.sources.sqlite import read_sqlite, sqlite_splits
 
 
 def _write(path: str, rows, without_rowid: bool = False) -> None:
@@ -45,3 +45,17 @@ def test_folder_and_table_without_rowid(spark, scratch):
     df = read_sqlite(spark, scratch, "payments", SCHEMAS["payments"], rows_per_split=7)
     got = sorted((r.payment_id, r.plan_id, r.pay_date, r.status) for r in df.collect())
     assert got == [(i, i, dt.date(2010, 1, 25), "Utbetald") for i in range(40)]
+
+
+def test_splits_follow_rows_and_not_rowid_values(spark, scratch):
+    con = sqlite3.connect(f"{scratch}/wide.sqlite")
+    con.execute("CREATE TABLE payments (payment_id INTEGER PRIMARY KEY, plan_id INTEGER, pay_date TEXT, status)")
+    # Made-up rows with ids far apart; one status is stored as bytes.
+    con.executemany("INSERT INTO payments VALUES (?, ?, ?, ?)", [(1, 1, None, "a"), (10**11, 2, None, "å".encode())])
+    con.commit()
+    con.close()
+    files = spark.createDataFrame([(f"{scratch}/wide.sqlite",)], "path string")
+    assert sqlite_splits(spark, files, "payments").count() == 1
+    assert sqlite_splits(spark, files, "payments", rows_per_split=1).count() == 2
+    rows = read_sqlite(spark, files, "payments", SCHEMAS["payments"], rows_per_split=1).collect()
+    assert sorted((r.payment_id, r.status) for r in rows) == [(1, "a"), (10**11, "å")]
