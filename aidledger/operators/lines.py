@@ -55,9 +55,8 @@ def require_match(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> D
 def lookup_description(df: DataFrame, dim: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Resolve a code to its description by a join to a code table.
 
-    A code table from the table set arrives with a broadcast hint once its
-    size is checked: a shuffle on a code would put every row sharing that code
-    into one task.
+    Spark broadcasts a code table while it is under its size limit, and splits
+    heavy codes beyond it.
     """
     return df.join(dim, on, how)
 
