@@ -173,6 +173,22 @@ def test_repeated_passages_are_found(docs):
     assert [tuple(p) for p in found[9]] == [(6000, 6070)]
 
 
+def test_passages_with_changed_words_are_found(spark):
+    # Made-up texts: each passage stands in two documents, with some of its words changed in the second.
+    draw = random.Random(11)
+    rows = []
+    for i in range(200):
+        passage = prose(50 + 10 * (i % 8), 1000 + i).split()
+        changed = list(passage)
+        for at in draw.sample(range(len(passage)), round(len(passage) * (1 + i % 10) / 100)):
+            changed[at] = f"changed{at}"
+        for j, words in enumerate((passage, changed)):
+            rows.append((2 * i + j, " ".join([prose(80, 3000 + 2 * i + j), *words, prose(80, 5000 + 2 * i + j)])))
+    found = {r.doc_id: r.passages for r in passages.repeated_passages(spark.createDataFrame(rows, EMPTY)).collect()}
+    assert len(found) >= 0.9 * len(rows)
+    assert all(p.first >= 80 - 1 and p.end <= 80 + 120 + 1 for spans in found.values() for p in spans)
+
+
 def test_embedding_links_equal_brute_force(spark):
     np = pytest.importorskip("numpy")
     make = np.random.default_rng(1)
