@@ -189,6 +189,21 @@ def test_passages_with_changed_words_are_found(spark):
     assert all(p.first >= 80 - 1 and p.end <= 80 + 120 + 1 for spans in found.values() for p in spans)
 
 
+def test_passages_are_found_though_others_hold_parts_of_them(spark):
+    # Made-up texts: two documents share a passage, and documents before and after them hold short runs of it.
+    rows = []
+    for i in range(30):
+        passage = prose(52, 8000 + i).split()
+        runs = [" ".join(passage[a : a + 10]) for a in range(0, 52, 6)]
+        for j, run in enumerate(runs):
+            rows += [(20 * i + j, f"{prose(30, 20000 + 20 * i + j)} {run} {prose(30, 30000 + 20 * i + j)}")]
+            rows += [(20000 + 20 * i + j, f"{prose(30, 40000 + 20 * i + j)} {run} {prose(30, 50000 + 20 * i + j)}")]
+        for j in range(2):
+            rows.append((10000 + 2 * i + j, " ".join([prose(40, 60000 + 2 * i + j), *passage, prose(40, 70000 + 2 * i + j)])))
+    found = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(rows, EMPTY)).collect()}
+    assert found == set(range(10000, 10060))
+
+
 def test_embedding_links_equal_brute_force(spark):
     np = pytest.importorskip("numpy")
     make = np.random.default_rng(1)
