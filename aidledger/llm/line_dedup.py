@@ -1,46 +1,62 @@
 """Removal of repeated and nearly repeated lines across documents, in DataFrame operations only.
 
-A line's shingles are stretches of its characters, one from the start of each
-word into the next.  MinHash signatures of these sets bring lines that may be
+A line's shingles are the stretches of ``SHINGLE`` characters that begin at each
+of its characters.  MinHash signatures of these sets bring lines that may be
 alike together, an exact Jaccard comparison decides, and of each group of linked
 lines only the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidledger.llm.components import components
 from aidledger.llm.corpus import read_table, written
 
-# Lines meet if two of these many minimal hashes agree: of lines that share 80 % of
-# their shingles, 99.3 % do.
-HASHES = 5
-# A shingle is a word (with the signs on it) and this many characters of the next.
-NEXT_CHARS = 4
+# Characters of a shingle.
+SHINGLE = 5
+# A signature is a square of minimal hashes with this many on a side.  A band takes one of
+# each row, along a slope, so that two bands have one hash in common at most.  Of lines
+# that share 80 % of their shingles, about 99 % meet.
+SIDE = 5
+SLOPES = 4
 # Lines link if they share this many hundredths of their shingles.
 PERCENT = 80
 
 # Room for line numbers below the document's number in an occurrence.
 _LINES = 1 << 31
-# Flipping these bits of the hashes makes another one of them minimal each time.  Their
-# leading bits differ as much as they can, so the choices hardly depend on each other.
-_MASKS = [k * ((1 << 64) // HASHES) - (1 << 63) for k in range(HASHES)]
 
 
-def shingles(line: Column, hashed: Callable[..., Column] = F.xxhash64) -> Column:
-    """Hashes of the line's shingles."""
-    words = F.split(line, " ")
-    return F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: hashed(a, F.substring(b, 1, NEXT_CHARS)))
+def characters(line: Column) -> Column:
+    """The line with two bytes for each character, so that any place in it is found at once."""
+    return F.encode(line, "UTF-16BE")
+
+
+def places(chars: Column) -> Column:
+    """Where the shingles begin; a line shorter than a shingle is one."""
+    return F.sequence(F.lit(0), F.greatest(F.shiftright(F.length(chars), 1) - SHINGLE, F.lit(0)))
+
+
+def shingle(chars: Column, place: Column) -> Column:
+    """The hash of one shingle."""
+    return F.hash(F.substr(chars, 2 * place + 1, F.lit(2 * SHINGLE)))
 
 
-def least_after_flip(hashes: str, mask: int) -> Column:
-    """The least of the hashes with the bits of ``mask`` flipped."""
-    return F.array_min(F.transform(hashes, lambda x: x.bitwiseXOR(F.lit(mask))))
+def shingles(chars: Column) -> Column:
+    """The set of the line's shingles."""
+    return F.array_distinct(F.transform(places(chars), lambda place: shingle(chars, place)))
+
+
+def least(hashed: Column, row: int, column: int) -> Column:
+    """The least of the hashes, in another order for each place in the signature.
+
+    Turning the bits brings others to the front in each row, and flipping the
+    leading ones puts other hashes first in each column.
+    """
+    turn = 32 * row // SIDE
+    turned = F.shiftleft(hashed, turn).bitwiseOR(F.shiftrightunsigned(hashed, 32 - turn)) if turn else hashed
+    return F.min(turned.bitwiseXOR(F.lit(column * ((1 << 32) // SIDE) - (1 << 31))))
 
 
 def occurrence(key: Column, line: Column) -> Column:
@@ -52,49 +68,30 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``id`` and ``kept``: for each document, the numbers of its lines that are the first of their group."""
     lines = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     # Equal lines are told by two hashes, 128 bits together; only their hashes are shuffled.
-    signed = lines.where(F.trim("line") != "").select(
-        F.xxhash64("line").alias("hash"),
-        F.xxhash64(F.lit(1), "line").alias("other_hash"),
-        occurrence(F.col("id"), F.col("at")).alias("first"),
-        shingles(F.col("line")).alias("grams"),
-    )
-    names = [f"least{k}" for k in range(HASHES)]
-    minima = [least_after_flip("grams", mask).alias(name) for name, mask in zip(names, _MASKS)]
-    distinct = (
-        signed.select("hash", "other_hash", "first", F.size("grams").alias("n"), *minima)
-        .groupBy("hash", "other_hash")
-        .agg(F.min("first").alias("first"), F.min("n").alias("n"), *[F.min(n).alias(n) for n in names])
-    )
-    distinct = written(distinct, "lines")
-
-    bands = [F.xxhash64(F.lit(k), a, b) for k, (a, b) in enumerate(combinations(names, 2))]
-    bands = distinct.select(F.struct("hash", "n").alias("own"), F.explode(F.array(*bands)).alias("band"))
-    # Every line of a band is compared with two of them, so a band of many lines brings no more pairs than lines.
-    # The window takes one shuffle of the bands, where grouping and joining back would take two.
+    names = ["hash", "other_hash"]
+    hashed = lines.where(F.trim("line") != "").select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("other_hash"), "id", "at", "line")
+    # Found apart from the signatures, since it would be compared again for every shingle there.
+    firsts = hashed.groupBy(*names).agg(F.min(occurrence(F.col("id"), F.col("at"))).alias("first"))
+    signed = hashed.select(*names, characters(F.col("line")).alias("chars"))
+    signed = signed.select(*names, "chars", F.explode(places(F.col("chars"))).alias("place"))
+    signed = signed.select(*names, shingle(F.col("chars"), F.col("place")).alias("shingle"))
+    minima = [least(F.col("shingle"), i, j).alias(f"least{i}_{j}") for i in range(SIDE) for j in range(SIDE)]
+    distinct = signed.groupBy(*names).agg(*minima).join(firsts, names)
+    bands = [
+        F.xxhash64(F.lit(slope * SIDE + start), *[f"least{i}_{(start + slope * i) % SIDE}" for i in range(SIDE)])
+        for slope in range(SLOPES)
+        for start in range(SIDE)
+    ]
+    distinct = written(distinct.select(*names, "first", F.array(*bands).alias("bands")), "lines")
+
+    bands = distinct.select("hash", F.explode("bands").alias("band"))
     band = Window.partitionBy("band")
-    bands = bands.select("own", F.min("own").over(band).alias("low"), F.max("own").over(band).alias("high"))
-    pairs = bands.where("low.hash != high.hash").select("own", F.explode(F.array("low", "high")).alias("other"))
-    # Repeated words count here but not in the sets, so this only drops lines far apart in length.
-    alike = 2 * F.least("own.n", "other.n") >= F.greatest("own.n", "other.n")
-    pairs = pairs.where((F.col("own.hash") != F.col("other.hash")) & alike)
-    pairs = pairs.select(F.least("own.hash", "other.hash").alias("a"), F.greatest("own.hash", "other.hash").alias("b"))
-    pairs = written(pairs.distinct(), "line-pairs")
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    places = distinct.join(ends, "hash").select(
-        "hash",
-        F.floor(F.col("first") / _LINES).cast("long").alias("id"),
-        F.pmod("first", F.lit(_LINES)).cast("int").alias("at"),
-    )
-    places = places.groupBy("id").agg(F.collect_list(F.struct("at", "hash")).alias("wanted"))
-    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropDuplicates(["id"]).join(places, "id")
-    bodies = bodies.select(F.split("text", "\n").alias("lines"), "wanted")
-    grams = written(_wanted_sets(bodies), "line-sets")
-    both = pairs.join(grams.select(F.col("hash").alias("a"), F.col("grams").alias("x")), "a").join(
-        grams.select(F.col("hash").alias("b"), F.col("grams").alias("y")), "b"
-    )
-    shared = both.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    linked = shared.where(100 * F.col("shared") >= PERCENT * (F.col("n") + F.col("m") - F.col("shared")))
+    bands = bands.select("hash", "band", F.min("hash").over(band).alias("low"), F.max("hash").over(band).alias("high"))
+    bands = written(bands.where("low != high"), "line-bands")
+    texts = written(_texts(docs, key, text, distinct.join(bands.select("hash").distinct(), "hash")), "line-texts")
+
+    pairs = bands.where("hash != low").select(F.col("low").alias("a"), F.col("hash").alias("b")).distinct()
+    linked = written(_alike(pairs, texts), "line-links")
 
     groups = components(linked).withColumnRenamed("node", "hash")
     alone = F.when(F.col("component").isNull(), F.col("other_hash"))
@@ -111,11 +108,25 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def _wanted_sets(bodies: DataFrame) -> DataFrame:
-    """The shingle sets of the wanted lines."""
-    picked = bodies.select(F.explode(F.zip_with(F.col("wanted.hash"), F.transform("wanted.at", lambda at: F.get("lines", at)), lambda h, x: F.struct(h.alias("hash"), x.alias("line")))).alias("line"))
-    picked = picked.select("line.*").where(F.xxhash64("line") == F.col("hash"))
-    return picked.select("hash", F.array_distinct(shingles(F.col("line"), F.hash)).alias("grams"))
+def _texts(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
+    """``hash`` and ``chars`` of the wanted lines, read where they first occur."""
+    at = F.pmod("first", F.lit(_LINES)).cast("int").alias("at")
+    wanted = wanted.select(F.floor(F.col("first") / _LINES).cast("long").alias("id"), F.struct(at, "hash").alias("line"))
+    wanted = wanted.groupBy("id").agg(F.collect_list("line").alias("wanted"))
+    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropDuplicates(["id"]).join(wanted, "id")
+    bodies = bodies.select(F.split("text", "\n").alias("lines"), "wanted")
+    picked = F.transform("wanted", lambda x: F.struct(x["hash"].alias("hash"), F.get("lines", x["at"]).alias("line")))
+    picked = bodies.select(F.inline(picked)).where(F.xxhash64("line") == F.col("hash"))
+    return picked.select("hash", characters(F.col("line")).alias("chars"))
+
+
+def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of lines that share enough of their shingles."""
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("hash").alias(side), F.col("chars").alias(f"chars_{side}")), side)
+    shared = pairs.select("a", "b", shingles(F.col("chars_a")).alias("x"), shingles(F.col("chars_b")).alias("y"))
+    shared = shared.select("a", "b", (F.size("x") + F.size("y")).alias("both"), F.size(F.array_intersect("x", "y")).alias("shared"))
+    return shared.where(100 * F.col("shared") >= PERCENT * (F.col("both") - F.col("shared"))).select("a", "b")
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -167,6 +167,18 @@ def test_repeated_lines_go_and_everything_else_stays(docs):
     assert all(text == given[key] for key, text in texts.items())
 
 
+def test_lines_with_a_changed_word_or_sign_go(spark):
+    # Made-up lines: short ones with one word changed, and codes without spaces with one sign changed.
+    rows = []
+    for i in range(20):
+        words = prose(16, 100 + i).split()
+        code = "".join(prose(24, 200 + i).split())
+        rows += [(4 * i, " ".join(words)), (4 * i + 1, " ".join([*words[:-1], "end"]))]
+        rows += [(4 * i + 2, code), (4 * i + 3, code[:30] + "#" + code[31:])]
+    kept = {r.doc_id for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, EMPTY)).collect()}
+    assert kept == set(range(0, 80, 2))
+
+
 def test_repeated_passages_are_found(docs):
     found = {r.doc_id: r.passages for r in passages.repeated_passages(docs).collect()}
     assert set(found) == {1, 2, 3, 9}
