@@ -90,8 +90,18 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     bands = written(bands.where("low != high"), "line-bands")
     texts = written(_texts(docs, key, text, distinct.join(bands.select("hash").distinct(), "hash")), "line-texts")
 
+    # Compared with one line of each band first, most lines of crowded bands are linked.
     pairs = bands.where("hash != low").select(F.col("low").alias("a"), F.col("hash").alias("b")).distinct()
     linked = written(_alike(pairs, texts), "line-links")
+    # Then all lines of a band are compared, but for those that links already join.
+    joined = bands.join(components(linked).withColumnRenamed("node", "hash"), "hash", "left")
+    joined = joined.select("band", "low", "hash", F.coalesce("component", "hash").alias("group"))
+    mixed = joined.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    joined = written(joined.join(mixed.select("band"), "band"), "line-groups")
+    a, b = (joined.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("low", "hash", "group")]) for x in "ab")
+    pairs = a.join(b, "band").where("hash_a < hash_b AND group_a != group_b AND hash_a != low_a")
+    pairs = written(pairs.select(F.col("hash_a").alias("a"), F.col("hash_b").alias("b")).distinct(), "line-pairs")
+    linked = linked.union(_alike(pairs, texts))
 
     groups = components(linked).withColumnRenamed("node", "hash")
     alone = F.when(F.col("component").isNull(), F.col("other_hash"))

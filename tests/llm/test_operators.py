@@ -179,6 +179,17 @@ def test_lines_with_a_changed_word_or_sign_go(spark):
     assert kept == set(range(0, 80, 2))
 
 
+def test_alike_lines_meet_among_many_that_share_a_part(spark):
+    # Made-up lines: all begin alike, and each has one near copy.
+    common = prose(30, 300)
+    rows = []
+    for i in range(60):
+        line = f"{common} {prose(16, 400 + i)}"
+        rows += [(2 * i, line), (2 * i + 1, line + " end")]
+    kept = {r.doc_id for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, EMPTY)).collect()}
+    assert kept == set(range(0, 120, 2))
+
+
 def test_repeated_passages_are_found(docs):
     found = {r.doc_id: r.passages for r in passages.repeated_passages(docs).collect()}
     assert set(found) == {1, 2, 3, 9}
