@@ -134,9 +134,12 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of lines that share enough of their shingles."""
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("hash").alias(side), F.col("chars").alias(f"chars_{side}")), side)
-    shared = pairs.select("a", "b", shingles(F.col("chars_a")).alias("x"), shingles(F.col("chars_b")).alias("y"))
-    shared = shared.select("a", "b", (F.size("x") + F.size("y")).alias("both"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    return shared.where(100 * F.col("shared") >= PERCENT * (F.col("both") - F.col("shared"))).select("a", "b")
+    # Rows made by inline keep the sets, where a filter would be given their expressions to compute again.
+    sets = F.struct(shingles(F.col("chars_a")).alias("x"), shingles(F.col("chars_b")).alias("y"))
+    both = pairs.select("a", "b", F.inline(F.array(sets)))
+    # Of n and m shingles with s in common, s / (n + m - s) are shared.
+    enough = (100 + PERCENT) * F.size(F.array_intersect("x", "y")) >= PERCENT * (F.size("x") + F.size("y"))
+    return both.where(enough).select("a", "b")
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
