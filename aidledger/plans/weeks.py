@@ -149,7 +149,8 @@ def active_cases(priced: DataFrame) -> DataFrame:
     years = by_year(priced.select("case_id", "support_name", "period_start", "period_end"))
     years = years.groupBy("case_id", "support_name", "year").agg(F.bit_or("held").alias("held"))
     bits = F.filter(F.sequence(F.lit(0), F.lit(WEEKS - 1)), lambda i: F.getbit("held", i) == 1)
-    cases = years.select((F.col("year") * 100 + F.explode(bits) + 1).alias("week"), "support_name")
+    cases = years.select("year", F.explode(bits).alias("bit"), "support_name")
+    cases = cases.select((F.col("year") * 100 + F.col("bit") + 1).alias("week"), "support_name")
     cases = cases.groupBy("week", "support_name").agg(F.count(F.lit(1)).alias("cases"))
     # Equal bounds are summed before they are spread over their weeks.
     costs = running(priced).groupBy("period_start", "period_end", "support_name").agg(F.sum("weekly_amount").alias("amount"))
