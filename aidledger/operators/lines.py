@@ -238,15 +238,16 @@ def payment_sums(
     """Payments with the sum of their lines: like ``payment_lines``, for jobs that need no single line.
 
     ``case_id, payment_id, pay_date, status, line_amount`` (and ``support_name``),
-    one row per copy of a payment and value of the rate columns ``by``.  A
-    period's lines all have its length, so weekly amounts are summed per period
-    and amounts per payment before payments are joined.
+    one row per copy of a payment and value of the rate columns ``by``.  Amounts
+    are summed per payment before payments are joined; both steps share one
+    shuffle by payment.
     """
     payments = t.payments if payments is None else payments
     rates = t.rates if rates is None else rates
-    weekly = t.payment_period_rates.join(rates, "rate_id", "inner").groupBy("payment_period_id", *by)
-    periods = t.payment_periods.join(weekly.agg(F.sum("unit_amount").alias("unit_amount")), "payment_period_id", "inner")
-    amounts = periods.groupBy("payment_id", *by).agg(F.sum(period_amount()).alias("line_amount"))
+    periods = priced_payment_periods(t, rates).select("payment_id", period_amount().alias("amount"), *by)
+    if by:
+        periods = periods.repartition("payment_id")
+    amounts = periods.groupBy("payment_id", *by).agg(F.sum("amount").alias("line_amount"))
     plans = valid_plans(t, with_form) if check_cases or with_form else t.payment_plans
     paid = payments.join(plans, "plan_id", "inner").join(amounts, "payment_id", "inner")
     form = ["support_name"] if with_form else []

@@ -32,16 +32,16 @@ def orphan_counts(t: Ledger) -> DataFrame:
     """``relation, orphan_rows, child_rows`` for every reference, ten rows.
 
     A child row is an orphan when its value is null or equals no target value
-    byte for byte.  Child rows are counted per value first, so each child table
-    is read once and a hot value reaches the join as one row.
+    byte for byte.  One left join per reference gives both numbers; Spark
+    broadcasts small targets, so that the child is not shuffled.
     """
     parts = []
     for child, column, target, key in REFERENCES:
-        values = t[child].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        targets = t[target].select(F.col(key).alias("value")).distinct().withColumn("found", F.lit(True))
-        orphan = F.when(F.col("found").isNull(), F.col("n"))
-        counts = values.join(targets, "value", "left").agg(
-            F.coalesce(F.sum(orphan), F.lit(0)).alias("orphan_rows"), F.coalesce(F.sum("n"), F.lit(0)).alias("child_rows")
+        targets = t[target].select(F.col(key).alias("value"), F.lit(True).alias("found"))
+        if target == "payments":  # the only target that may repeat its key
+            targets = targets.distinct()
+        counts = t[child].select(F.col(column).alias("value")).join(targets, "value", "left").agg(
+            F.count_if(F.col("found").isNull()).alias("orphan_rows"), F.count(F.lit(1)).alias("child_rows")
         )
         parts.append(counts.select(F.lit(f"{child}.{column}").alias("relation"), "orphan_rows", "child_rows"))
     out = parts[0]

@@ -21,15 +21,13 @@ def write_table(
     order: Sequence[Column | str] = (),
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``df`` as a Parquet table (replacing what was there) and read it back.
+    """Write ``df`` as a new Parquet table and read it back; a table that exists already is an error.
 
     ``order`` sorts the rows read back, so an ordered report stays ordered.
     """
     spark = df.sparkSession
     path = output_folder(spark, name, output)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(path)
     back = spark.read.schema(df.schema).parquet(path)
     if order:

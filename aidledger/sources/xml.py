@@ -49,8 +49,8 @@ def write_xml(
     child per item.  ``order`` sorts the rows (range partitions, so the sort is
     spread over tasks); without it the rows keep their partitions.
     ``trailer``, a scalar string column (for example a scalar subquery
-    rendering a total), is written as the last child of the root.  An existing
-    folder is replaced.
+    rendering a total), is written as the last child of the root.  A folder
+    that exists already is an error.
 
     The document is a union of the opening tag, the rows, the trailer and the
     closing tag.  A union keeps its inputs' partitions in order and the writer
@@ -71,7 +71,7 @@ def write_xml(
     document = parts[0]
     for part in parts[1:]:
         document = document.union(part)
-    document.write.mode("overwrite").text(path)
+    document.write.text(path)
 
 
 def read_xml(
