@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from aidledger import streaming
-from aidledger.plans import allocation, cleaning, exports, granted, paid, quality, report_xml, reports, weeks
+from aidledger.plans import allocation, cleaning, exports, granted, paid, quality, report_xml, reports, statistics, weeks
 from aidledger.session import configure
 from aidledger.sources.sql import run_sql
 
@@ -30,7 +30,7 @@ Job = Callable[..., DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job taking ``(spark, root)``, by name."""
     found: dict[str, Job] = {}
-    for module in (reports, granted, paid, weeks, allocation, quality, cleaning, exports, report_xml, streaming):
+    for module in (reports, granted, paid, weeks, allocation, statistics, quality, cleaning, exports, report_xml, streaming):
         for name, value in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(value):
                 continue
