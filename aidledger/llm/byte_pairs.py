@@ -230,7 +230,8 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", tokens: str
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def start():
-        pairs = pairs_of(shared.value)
+        # What the encoder remembers goes when the task ends, as the worker may do other work next.
+        pairs = BytePairs(shared.value)
         return lambda texts: [[np.frombuffer(pairs.encode_packed(t), "<u4").astype("i4") for t in texts]]
 
     return with_text_columns(docs, text, [T.StructField(tokens, T.ArrayType(T.IntegerType()))], start)

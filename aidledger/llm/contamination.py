@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aidledger.llm.corpus import read_table, with_text_columns
+from aidledger.llm.corpus import keeping_columns, read_table, with_text_columns
 
 # Consecutive words that make a match; a shorter benchmark item must occur whole.
 WINDOW = 10
@@ -257,7 +257,7 @@ def find_benchmark(
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with the columns they came with."""
-    return find_benchmark(docs, benchmark).where(F.col("n_hit") == 0).select(*docs.columns)
+    return keeping_columns(docs, ["text"], lambda d: find_benchmark(d, benchmark).where("n_hit = 0"))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute
@@ -25,6 +25,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeping_columns(docs: DataFrame, used: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``work`` keeps of ``docs``, with their columns as they were.
+
+    ``work`` sees the columns ``used`` under their names and all others under
+    names of no meaning, which the columns it adds cannot clash with.
+    """
+    aside = {c: f"__column_{i}" for i, c in enumerate(docs.columns) if c not in used}
+    found = work(docs.withColumnsRenamed(aside))
+    return found.select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def with_text_columns(
     df: DataFrame,
     text: str,
