@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aidledger.llm import byte_pairs, contamination, line_dedup, ngram_join, quality
-from aidledger.llm.corpus import read_table, written
+from aidledger.llm.corpus import keeping_columns, read_table, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop junk and toxic documents."""
-    return quality.good_documents(docs, read_table(spark, root, "labels")).select(*docs.columns)
+    labels = read_table(spark, root, "labels")
+    return keeping_columns(docs, ["doc_id", "text", "source", "lang"], lambda d: quality.good_documents(d, labels))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
