@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,75 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return Ledger.parquet(spark, root)[name]
 
 
-def register_views(t: Ledger) -> None:
-    """Register the ten tables as temporary views under their names."""
+@contextmanager
+def ledger_views(spark: SparkSession, t: Ledger) -> Iterator[None]:
+    """The ten tables as temporary views under their names, for as long as SQL text is analysed.
+
+    Afterwards a caller's own views of these names are back, and no others are left.
+    """
+    own = {v.name: spark.table(v.name) for v in spark.catalog.listTables() if v.isTemporary and v.name in TABLES}
     for name in TABLES:
         t[name].createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        for name in TABLES:
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def sql_result(spark: SparkSession, t: Ledger, sql: str, args: Mapping[str, Any] | None = None) -> DataFrame:
     """Run SQL text over the ten ledger tables; ``args`` binds named parameters (``:name``)."""
-    register_views(t)
-    return spark.sql(sql, args=dict(args) if args else None)
+    with ledger_views(spark, t):
+        return spark.sql(sql, args=dict(args) if args else None)
+
+
+# Functions that return the priced lines of one rate year, or of all with null.
+LINE_FUNCTIONS = {
+    "grant_lines_of": """
+(rate_year STRING) RETURNS TABLE (case_id BIGINT, support_name STRING, grant_period_id BIGINT, period_start BIGINT,
+  period_end BIGINT, rate_id STRING, line_amount BIGINT)
+RETURN SELECT c.case_id, f.support_name, g.grant_period_id, g.period_start, g.period_end, r.rate_id,
+  (g.period_end - g.period_start + 1) * r.unit_amount
+FROM {grant_periods} g JOIN {grant_period_rates} l ON l.grant_period_id = g.grant_period_id JOIN {rates} r ON r.rate_id = l.rate_id
+JOIN {cases} c ON c.case_id = g.case_id JOIN {support_forms} f ON f.support_code = c.support_code
+WHERE grant_lines_of.rate_year IS NULL OR endswith(r.rate_id, grant_lines_of.rate_year)""",
+    "payment_lines_of": """
+(rate_year STRING) RETURNS TABLE (case_id BIGINT, payment_id BIGINT, pay_date DATE, status STRING, payment_period_id BIGINT,
+  period_start BIGINT, period_end BIGINT, rate_id STRING, line_amount BIGINT)
+RETURN SELECT c.case_id, p.payment_id, p.pay_date, p.status, d.payment_period_id, d.period_start, d.period_end, r.rate_id,
+  (d.period_end - d.period_start + 1) * r.unit_amount
+FROM {payments} p JOIN {payment_plans} n ON n.plan_id = p.plan_id JOIN {cases} c ON c.case_id = n.case_id
+JOIN {payment_periods} d ON d.payment_id = p.payment_id
+JOIN {payment_period_rates} l ON l.payment_period_id = d.payment_period_id JOIN {rates} r ON r.rate_id = l.rate_id
+WHERE payment_lines_of.rate_year IS NULL OR endswith(r.rate_id, payment_lines_of.rate_year)""",
+}
+
+
+def register_line_functions(spark: SparkSession, root: str) -> None:
+    """Let the session's SQL call ``grant_lines_of(rate_year)`` and ``payment_lines_of(rate_year)`` as tables.
+
+    They read the ledger at ``root`` and need no views, so a caller's views of any name stay as they are.
+    """
+    tables = {name: f"parquet.`{root.rstrip('/')}/{name}.parquet`" for name in TABLES}
+    for name, text in LINE_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{text.format(**tables)}")
+
+
+GRANTED_AND_PAID_SQL = """
+SELECT g.case_id, g.granted, p.paid
+FROM (SELECT case_id, SUM(line_amount) AS granted FROM grant_lines_of('2009') GROUP BY case_id) g
+LEFT JOIN (SELECT case_id, SUM(line_amount) AS paid FROM payment_lines_of('2009') WHERE status = 'Utbetald' GROUP BY case_id) p
+  ON p.case_id = g.case_id
+"""
+
+
+def sql_ledger_functions(spark: SparkSession, root: str, sql: str = GRANTED_AND_PAID_SQL) -> DataFrame:
+    """Run caller-supplied SQL that uses priced lines as functions; by default, what each case was granted and paid for 2009."""
+    register_line_functions(spark, root)
+    return spark.sql(sql)
 
 
 # The default statement: the granted-periods report written as plain SQL over
