@@ -8,6 +8,9 @@ lines only the first occurrence in the corpus stays.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +27,9 @@ SLOPES = 4
 # Lines link if they share this many hundredths of their shingles.
 PERCENT = 80
 
-# Room for line numbers below the document's number in an occurrence.
-_LINES = 1 << 31
+# Of the minimal hashes, so many must agree before two lines are compared exactly.  Lines
+# that share 80 % of their shingles have fewer in common in 4 of 10,000 cases.
+AGREEING = 13
 
 
 def characters(line: Column) -> Column:
@@ -45,7 +49,9 @@ def shingle(chars: Column, place: Column) -> Column:
 
 def shingles(chars: Column) -> Column:
     """The set of the line's shingles."""
-    return F.array_distinct(F.transform(places(chars), lambda place: shingle(chars, place)))
+    # A column's bytes are copied each time a function reads them; a lambda's variable holds them once.
+    sets = F.transform(F.array(chars), lambda c: F.array_distinct(F.transform(places(c), lambda place: shingle(c, place))))
+    return F.get(sets, F.lit(0))
 
 
 def least(hashed: Column, row: int, column: int) -> Column:
@@ -59,40 +65,35 @@ def least(hashed: Column, row: int, column: int) -> Column:
     return F.min(turned.bitwiseXOR(F.lit(column * ((1 << 32) // SIDE) - (1 << 31))))
 
 
-def occurrence(key: Column, line: Column) -> Column:
-    """One number for a line of a document, in the order of documents and then lines."""
-    return (key.cast("decimal(20,0)") * F.lit(_LINES).cast("decimal(10,0)") + line.cast("decimal(10,0)")).cast("decimal(38,0)")
-
-
 def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``id`` and ``kept``: for each document, the numbers of its lines that are the first of their group."""
     lines = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    # Equal lines are told by two hashes, 128 bits together; only their hashes are shuffled.
-    names = ["hash", "other_hash"]
+    # Equal lines are told by two hashes, 128 bits together.
     hashed = lines.where(F.trim("line") != "").select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("other_hash"), "id", "at", "line")
-    # Found apart from the signatures, since it would be compared again for every shingle there.
-    firsts = hashed.groupBy(*names).agg(F.min(occurrence(F.col("id"), F.col("at"))).alias("first"))
-    signed = hashed.select(*names, characters(F.col("line")).alias("chars"))
-    signed = signed.select(*names, "chars", F.explode(places(F.col("chars"))).alias("place"))
-    signed = signed.select(*names, shingle(F.col("chars"), F.col("place")).alias("shingle"))
-    minima = [least(F.col("shingle"), i, j).alias(f"least{i}_{j}") for i in range(SIDE) for j in range(SIDE)]
-    distinct = signed.groupBy(*names).agg(*minima).join(firsts, names)
+    distinct = hashed.groupBy("hash", "other_hash").agg(F.min(F.struct("id", "at")).alias("first"), F.any_value("line").alias("line"))
+    distinct = written(distinct, "lines")
+
+    chars = distinct.select("hash", characters(F.col("line")).alias("chars"))
+    hashes = chars.select("hash", "chars", F.explode(places(F.col("chars"))).alias("place")).select("hash", shingle(F.col("chars"), F.col("place")).alias("shingle"))
+    signatures = hashes.groupBy("hash").agg(*[least(F.col("shingle"), i, j).alias(f"least{i}_{j}") for i in range(SIDE) for j in range(SIDE)])
+    signatures = written(signatures, "line-signatures")
     bands = [
         F.xxhash64(F.lit(slope * SIDE + start), *[f"least{i}_{(start + slope * i) % SIDE}" for i in range(SIDE)])
         for slope in range(SLOPES)
         for start in range(SIDE)
     ]
-    distinct = written(distinct.select(*names, "first", F.array(*bands).alias("bands")), "lines")
-
-    bands = distinct.select("hash", F.explode("bands").alias("band"))
+    bands = signatures.select("hash", F.explode(F.array(*bands)).alias("band"))
     band = Window.partitionBy("band")
     bands = bands.select("hash", "band", F.min("hash").over(band).alias("low"), F.max("hash").over(band).alias("high"))
     bands = written(bands.where("low != high"), "line-bands")
-    texts = written(_texts(docs, key, text, distinct.join(bands.select("hash").distinct(), "hash")), "line-texts")
+    # Lines that meet no other need no comparison.
+    met = bands.select("hash").distinct()
+    signatures = written(signatures.join(met, "hash"), "line-signatures")
+    texts = written(distinct.select("hash", "line").join(met, "hash"), "line-texts")
 
     # Compared with one line of each band first, most lines of crowded bands are linked.
     pairs = bands.where("hash != low").select(F.col("low").alias("a"), F.col("hash").alias("b")).distinct()
-    linked = written(_alike(pairs, texts), "line-links")
+    linked = written(_alike(_likely(pairs, signatures), texts), "line-links")
     # Then all lines of a band are compared, but for those that links already join.
     joined = bands.join(components(linked).withColumnRenamed("node", "hash"), "hash", "left")
     joined = joined.select("band", "low", "hash", F.coalesce("component", "hash").alias("group"))
@@ -100,8 +101,8 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     joined = written(joined.join(mixed.select("band"), "band"), "line-groups")
     a, b = (joined.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("low", "hash", "group")]) for x in "ab")
     pairs = a.join(b, "band").where("hash_a < hash_b AND group_a != group_b AND hash_a != low_a")
-    pairs = written(pairs.select(F.col("hash_a").alias("a"), F.col("hash_b").alias("b")).distinct(), "line-pairs")
-    linked = linked.union(_alike(pairs, texts))
+    pairs = pairs.select(F.col("hash_a").alias("a"), F.col("hash_b").alias("b")).distinct()
+    linked = linked.union(_alike(_likely(pairs, signatures), texts))
 
     groups = components(linked).withColumnRenamed("node", "hash")
     alone = F.when(F.col("component").isNull(), F.col("other_hash"))
@@ -111,31 +112,24 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         .groupBy(F.coalesce("component", "hash").alias("group"), alone.alias("alone"))
         .agg(F.min("first").alias("first"))
     )
-    return (
-        kept.select(F.floor(F.col("first") / _LINES).cast("long").alias("id"), F.pmod("first", F.lit(_LINES)).cast("int").alias("at"))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("at")).alias("kept"))
-    )
+    return kept.select("first.*").groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("kept"))
 
 
-def _texts(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
-    """``hash`` and ``chars`` of the wanted lines, read where they first occur."""
-    at = F.pmod("first", F.lit(_LINES)).cast("int").alias("at")
-    wanted = wanted.select(F.floor(F.col("first") / _LINES).cast("long").alias("id"), F.struct(at, "hash").alias("line"))
-    wanted = wanted.groupBy("id").agg(F.collect_list("line").alias("wanted"))
-    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropDuplicates(["id"]).join(wanted, "id")
-    bodies = bodies.select(F.split("text", "\n").alias("lines"), "wanted")
-    picked = F.transform("wanted", lambda x: F.struct(x["hash"].alias("hash"), F.get("lines", x["at"]).alias("line")))
-    picked = bodies.select(F.inline(picked)).where(F.xxhash64("line") == F.col("hash"))
-    return picked.select("hash", characters(F.col("line")).alias("chars"))
+def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs of lines whose signatures agree in ``AGREEING`` places or more."""
+    minima = [c for c in signatures.columns if c != "hash"]
+    for side in "ab":
+        pairs = pairs.join(signatures.select(F.col("hash").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in minima]), side)
+    agreeing = reduce(add, [(F.col(f"{c}_a") == F.col(f"{c}_b")).cast("int") for c in minima])
+    return written(pairs.where(agreeing >= AGREEING).select("a", "b"), "line-pairs")
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of lines that share enough of their shingles."""
     for side in "ab":
-        pairs = pairs.join(texts.select(F.col("hash").alias(side), F.col("chars").alias(f"chars_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("hash").alias(side), F.col("line").alias(f"line_{side}")), side)
     # Rows made by inline keep the sets, where a filter would be given their expressions to compute again.
-    sets = F.struct(shingles(F.col("chars_a")).alias("x"), shingles(F.col("chars_b")).alias("y"))
+    sets = F.struct(shingles(characters(F.col("line_a"))).alias("x"), shingles(characters(F.col("line_b"))).alias("y"))
     both = pairs.select("a", "b", F.inline(F.array(sets)))
     # Of n and m shingles with s in common, s / (n + m - s) are shared.
     enough = (100 + PERCENT) * F.size(F.array_intersect("x", "y")) >= PERCENT * (F.size("x") + F.size("y"))
