@@ -31,6 +31,9 @@ PERCENT = 80
 # that share 80 % of their shingles have fewer in common in 4 of 10,000 cases.
 AGREEING = 13
 
+# Room for line numbers below the document's number in an occurrence.
+_LINES = 1 << 31
+
 
 def characters(line: Column) -> Column:
     """The line with two bytes for each character, so that any place in it is found at once."""
@@ -65,71 +68,89 @@ def least(hashed: Column, row: int, column: int) -> Column:
     return F.min(turned.bitwiseXOR(F.lit(column * ((1 << 32) // SIDE) - (1 << 31))))
 
 
+def occurrence(key: Column, line: Column) -> Column:
+    """One number for a line of a document, in the order of documents and then lines."""
+    return (key.cast("decimal(20,0)") * F.lit(_LINES).cast("decimal(10,0)") + line.cast("decimal(10,0)")).cast("decimal(38,0)")
+
+
 def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``id`` and ``kept``: for each document, the numbers of its lines that are the first of their group."""
-    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    # Equal lines are told by two hashes, 128 bits together.
-    hashed = lines.where(F.trim("line") != "").select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("other_hash"), "id", "at", "line")
-    distinct = hashed.groupBy("hash", "other_hash").agg(F.min(F.struct("id", "at")).alias("first"), F.any_value("line").alias("line"))
-    distinct = written(distinct, "lines")
-
-    chars = distinct.select("hash", characters(F.col("line")).alias("chars"))
-    hashes = chars.select("hash", "chars", F.explode(places(F.col("chars"))).alias("place")).select("hash", shingle(F.col("chars"), F.col("place")).alias("shingle"))
-    signatures = hashes.groupBy("hash").agg(*[least(F.col("shingle"), i, j).alias(f"least{i}_{j}") for i in range(SIDE) for j in range(SIDE)])
-    signatures = written(signatures, "line-signatures")
+    docs = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.trim("line") != "")
+    # Equal lines are told by two hashes, 128 bits together; only their hashes are shuffled.
+    names = ["hash", "other_hash"]
+    hashed = lines.select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("other_hash"), "id", "at", "line")
+    # Found apart from the signatures, since it would be compared again for every shingle there.
+    firsts = hashed.groupBy(*names).agg(F.min(occurrence(F.col("id"), F.col("at"))).alias("first"))
+    signed = hashed.select(*names, characters(F.col("line")).alias("chars"))
+    signed = signed.select(*names, "chars", F.explode(places(F.col("chars"))).alias("place"))
+    signed = signed.select(*names, shingle(F.col("chars"), F.col("place")).alias("shingle"))
+    minima = [f"least{i}_{j}" for i in range(SIDE) for j in range(SIDE)]
+    signed = signed.groupBy(*names).agg(*[least(F.col("shingle"), i, j).alias(f"least{i}_{j}") for i in range(SIDE) for j in range(SIDE)])
+    # From here on a distinct line goes by its number in this table.
+    distinct = written(signed.join(firsts, names).select(F.monotonically_increasing_id().alias("line"), "first", *minima), "lines")
+
     bands = [
         F.xxhash64(F.lit(slope * SIDE + start), *[f"least{i}_{(start + slope * i) % SIDE}" for i in range(SIDE)])
         for slope in range(SLOPES)
         for start in range(SIDE)
     ]
-    bands = signatures.select("hash", F.explode(F.array(*bands)).alias("band"))
+    # 48 bits tell bands apart and leave zeros, which shuffles compress.
+    bands = distinct.select("line", F.explode(F.array(*[F.shiftrightunsigned(x, 16) for x in bands])).alias("band"))
     band = Window.partitionBy("band")
-    bands = bands.select("hash", "band", F.min("hash").over(band).alias("low"), F.max("hash").over(band).alias("high"))
-    bands = written(bands.where("low != high"), "line-bands")
+    bands = bands.select("line", "band", F.min("line").over(band).alias("low"), F.max("line").over(band).alias("high"))
+    bands = written(bands.where("low != high").drop("high"), "line-bands")
     # Lines that meet no other need no comparison.
-    met = bands.select("hash").distinct()
-    signatures = written(signatures.join(met, "hash"), "line-signatures")
-    texts = written(distinct.select("hash", "line").join(met, "hash"), "line-texts")
+    met = written(bands.select("line").distinct(), "line-numbers")
+    met = written(distinct.join(met, "line"), "line-signatures")
 
     # Compared with one line of each band first, most lines of crowded bands are linked.
-    pairs = bands.where("hash != low").select(F.col("low").alias("a"), F.col("hash").alias("b")).distinct()
-    linked = written(_alike(_likely(pairs, signatures), texts), "line-links")
+    pairs = bands.where("line != low").select(F.col("low").alias("a"), F.col("line").alias("b")).distinct()
+    linked = written(_alike(pairs, met, docs), "line-links")
     # Then all lines of a band are compared, but for those that links already join.
-    joined = bands.join(components(linked).withColumnRenamed("node", "hash"), "hash", "left")
-    joined = joined.select("band", "low", "hash", F.coalesce("component", "hash").alias("group"))
+    joined = bands.join(components(linked).withColumnRenamed("node", "line"), "line", "left")
+    joined = joined.select("band", "low", "line", F.coalesce("component", "line").alias("group"))
     mixed = joined.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
     joined = written(joined.join(mixed.select("band"), "band"), "line-groups")
-    a, b = (joined.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("low", "hash", "group")]) for x in "ab")
-    pairs = a.join(b, "band").where("hash_a < hash_b AND group_a != group_b AND hash_a != low_a")
-    pairs = pairs.select(F.col("hash_a").alias("a"), F.col("hash_b").alias("b")).distinct()
-    linked = linked.union(_alike(_likely(pairs, signatures), texts))
-
-    groups = components(linked).withColumnRenamed("node", "hash")
-    alone = F.when(F.col("component").isNull(), F.col("other_hash"))
-    kept = (
-        distinct.select("hash", "other_hash", "first")
-        .join(groups, "hash", "left")
-        .groupBy(F.coalesce("component", "hash").alias("group"), alone.alias("alone"))
-        .agg(F.min("first").alias("first"))
-    )
-    return kept.select("first.*").groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("kept"))
+    a, b = (joined.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("low", "line", "group")]) for x in "ab")
+    pairs = a.join(b, "band").where("line_a < line_b AND group_a != group_b AND line_a != low_a")
+    pairs = pairs.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")).distinct()
+    linked = linked.union(_alike(pairs, met, docs))
 
+    groups = components(linked).withColumnRenamed("node", "line")
+    kept = distinct.select("line", "first").join(groups, "line", "left").groupBy(F.coalesce("component", "line").alias("group"))
+    kept = kept.agg(F.min("first").alias("first")).select(*_place(F.col("first")))
+    return kept.groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("kept"))
 
-def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The pairs of lines whose signatures agree in ``AGREEING`` places or more."""
-    minima = [c for c in signatures.columns if c != "hash"]
+
+def _place(first: Column) -> tuple[Column, Column]:
+    """The document ``id`` of an occurrence and the line's number ``at`` there."""
+    return F.floor(first / _LINES).cast("long").alias("id"), F.pmod(first, F.lit(_LINES)).cast("int").alias("at")
+
+
+def _alike(pairs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs of lines that share enough of their shingles.
+
+    Only lines whose signatures agree in ``AGREEING`` places or more are read
+    again, where they first occur, and compared.
+    """
+    minima = [c for c in lines.columns if c.startswith("least")]
     for side in "ab":
-        pairs = pairs.join(signatures.select(F.col("hash").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in minima]), side)
+        pairs = pairs.join(lines.select(F.col("line").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in minima]), side)
     agreeing = reduce(add, [(F.col(f"{c}_a") == F.col(f"{c}_b")).cast("int") for c in minima])
-    return written(pairs.where(agreeing >= AGREEING).select("a", "b"), "line-pairs")
+    pairs = written(pairs.where(agreeing >= AGREEING).select("a", "b"), "line-pairs")
 
+    wanted = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line").select("line", *_place(F.col("first")))
+    wanted = written(wanted.groupBy("id").agg(F.collect_list(F.struct("line", "at")).alias("wanted")), "line-places")
+    bodies = docs.join(wanted, "id").select(F.split("text", "\n").alias("lines"), "wanted")
+    picked = F.transform("wanted", lambda x: F.struct(x["line"].alias("line"), F.get("lines", x["at"]).alias("body")))
+    # Rows that share an id are copies of one document.
+    texts = written(bodies.select(F.inline(picked)).where("body IS NOT NULL").dropDuplicates(["line"]), "line-texts")
 
-def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of lines that share enough of their shingles."""
     for side in "ab":
-        pairs = pairs.join(texts.select(F.col("hash").alias(side), F.col("line").alias(f"line_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("line").alias(side), F.col("body").alias(f"body_{side}")), side)
     # Rows made by inline keep the sets, where a filter would be given their expressions to compute again.
-    sets = F.struct(shingles(characters(F.col("line_a"))).alias("x"), shingles(characters(F.col("line_b"))).alias("y"))
+    sets = F.struct(shingles(characters(F.col("body_a"))).alias("x"), shingles(characters(F.col("body_b"))).alias("y"))
     both = pairs.select("a", "b", F.inline(F.array(sets)))
     # Of n and m shingles with s in common, s / (n + m - s) are shared.
     enough = (100 + PERCENT) * F.size(F.array_intersect("x", "y")) >= PERCENT * (F.size("x") + F.size("y"))
