@@ -30,6 +30,11 @@ PERCENT = 80
 # Of the minimal hashes, so many must agree before two lines are compared exactly.  Lines
 # that share 80 % of their shingles have fewer in common in 4 of 10,000 cases.
 AGREEING = 13
+# Bits kept of each minimal hash, so that a row of the signature is one number.
+BITS = 12
+# Numbers of 64 bits in a sketch.  Each shingle of a line flips one bit, so two sketches differ
+# in no more bits than the lines have shingles of their own.
+SKETCH = 16
 
 # Room for line numbers below the document's number in an occurrence.
 _LINES = 1 << 31
@@ -68,6 +73,34 @@ def least(hashed: Column, row: int, column: int) -> Column:
     return F.min(turned.bitwiseXOR(F.lit(column * ((1 << 32) // SIDE) - (1 << 31))))
 
 
+def packed(minima: list[Column]) -> Column:
+    """The last ``BITS`` bits of each minimal hash of a row, side by side in one number."""
+    return reduce(add, [F.shiftleft(x.cast("long").bitwiseAND((1 << BITS) - 1), BITS * j) for j, x in enumerate(minima)])
+
+
+def agreeing(rows: list[tuple[Column, Column]]) -> Column:
+    """In how many places two signatures agree, given the packed rows of both."""
+    low = sum(((1 << (BITS - 1)) - 1) << (BITS * j) for j in range(SIDE))
+    high = sum(1 << (BITS * (j + 1) - 1) for j in range(SIDE))
+
+    def places(x: Column, y: Column) -> Column:
+        # Adding carries into the highest bit of a place wherever a lower one differs.
+        differing = x.bitwiseXOR(y)
+        carried = differing.bitwiseAND(F.lit(low)) + F.lit(low)
+        return SIDE - F.bit_count(carried.bitwiseOR(differing).bitwiseAND(F.lit(high)))
+
+    return reduce(add, [places(x, y) for x, y in rows])
+
+
+def sketches(texts: DataFrame) -> DataFrame:
+    """For each ``line`` and its ``body``: the number ``n`` of its shingles and their sketch."""
+    sets = texts.select("line", F.explode(shingles(characters(F.col("body")))).alias("shingle"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("shingle").bitwiseAND(63))
+    word = F.shiftright("shingle", 6).bitwiseAND(SKETCH - 1)
+    flips = [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"sketch{i}") for i in range(SKETCH)]
+    return sets.groupBy("line").agg(F.count("*").alias("n"), *flips)
+
+
 def occurrence(key: Column, line: Column) -> Column:
     """One number for a line of a document, in the order of documents and then lines."""
     return (key.cast("decimal(20,0)") * F.lit(_LINES).cast("decimal(10,0)") + line.cast("decimal(10,0)")).cast("decimal(38,0)")
@@ -85,13 +118,16 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     signed = hashed.select(*names, characters(F.col("line")).alias("chars"))
     signed = signed.select(*names, "chars", F.explode(places(F.col("chars"))).alias("place"))
     signed = signed.select(*names, shingle(F.col("chars"), F.col("place")).alias("shingle"))
-    minima = [f"least{i}_{j}" for i in range(SIDE) for j in range(SIDE)]
     signed = signed.groupBy(*names).agg(*[least(F.col("shingle"), i, j).alias(f"least{i}_{j}") for i in range(SIDE) for j in range(SIDE)])
     # From here on a distinct line goes by its number in this table.
-    distinct = written(signed.join(firsts, names).select(F.monotonically_increasing_id().alias("line"), "first", *minima), "lines")
+    signature = [packed([F.col(f"least{i}_{j}") for j in range(SIDE)]).alias(f"row{i}") for i in range(SIDE)]
+    distinct = written(signed.join(firsts, names).select(F.monotonically_increasing_id().alias("line"), "first", *signature), "lines")
+
+    def minimum(i: int, j: int) -> Column:
+        return F.shiftright(f"row{i}", BITS * j).bitwiseAND((1 << BITS) - 1)
 
     bands = [
-        F.xxhash64(F.lit(slope * SIDE + start), *[f"least{i}_{(start + slope * i) % SIDE}" for i in range(SIDE)])
+        F.xxhash64(F.lit(slope * SIDE + start), *[minimum(i, (start + slope * i) % SIDE) for i in range(SIDE)])
         for slope in range(SLOPES)
         for start in range(SIDE)
     ]
@@ -105,16 +141,29 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     met = written(distinct.join(met, "line"), "line-signatures")
 
     # Compared with one line of each band first, most lines of crowded bands are linked.
-    pairs = bands.where("line != low").select(F.col("low").alias("a"), F.col("line").alias("b")).distinct()
+    others = bands.where("line != low")
+    pairs = others.select(F.col("low").alias("a"), F.col("line").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(met.select(F.col("line").alias(side), *[F.col(f"row{i}").alias(f"row{i}_{side}") for i in range(SIDE)]), side)
+    same_places = agreeing([(F.col(f"row{i}_a"), F.col(f"row{i}_b")) for i in range(SIDE)])
+    pairs = written(pairs.where(same_places >= AGREEING).select("a", "b"), "line-pairs")
     linked = written(_alike(pairs, met, docs), "line-links")
+
     # Then all lines of a band are compared, but for those that links already join.
-    joined = bands.join(components(linked).withColumnRenamed("node", "line"), "line", "left")
-    joined = joined.select("band", "low", "line", F.coalesce("component", "line").alias("group"))
+    joined = others.join(components(linked).withColumnRenamed("node", "line"), "line", "left")
+    joined = joined.select("band", "line", F.coalesce("component", "line").alias("group"))
     mixed = joined.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    joined = written(joined.join(mixed.select("band"), "band"), "line-groups")
-    a, b = (joined.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("low", "line", "group")]) for x in "ab")
-    pairs = a.join(b, "band").where("line_a < line_b AND group_a != group_b AND line_a != low_a")
-    pairs = pairs.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")).distinct()
+    joined = written(joined.join(mixed.select("band"), "band").join(met.drop("first"), "line"), "line-groups")
+    # Pairs are judged where they meet, so that only those likely to link are written.
+    a, b = _sides(joined)
+    apart = F.expr("line_a != line_b AND group_a != group_b") & (same_places >= AGREEING)
+    close = a.join(b, (F.col("band_a") == F.col("band_b")) & apart, "left_semi").select(F.col("line_a").alias("line")).distinct()
+    sketched = written(sketches(_texts(close, met, docs)), "line-sketches")
+    a, b = _sides(joined.join(sketched, "line"))
+    own = reduce(add, [F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in range(SKETCH)])
+    likely = (100 + PERCENT) * own <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))
+    pairs = a.join(b, (F.col("band_a") == F.col("band_b")) & apart & likely & F.expr("line_a < line_b"))
+    pairs = written(pairs.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")).distinct(), "line-pairs")
     linked = linked.union(_alike(pairs, met, docs))
 
     groups = components(linked).withColumnRenamed("node", "line")
@@ -128,25 +177,24 @@ def _place(first: Column) -> tuple[Column, Column]:
     return F.floor(first / _LINES).cast("long").alias("id"), F.pmod(first, F.lit(_LINES)).cast("int").alias("at")
 
 
-def _alike(pairs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs of lines that share enough of their shingles.
+def _sides(rows: DataFrame) -> list[DataFrame]:
+    """The same rows twice, to be joined: their columns end in ``_a`` and in ``_b``."""
+    return [rows.select(*[F.col(c).alias(f"{c}_{side}") for c in rows.columns]) for side in "ab"]
 
-    Only lines whose signatures agree in ``AGREEING`` places or more are read
-    again, where they first occur, and compared.
-    """
-    minima = [c for c in lines.columns if c.startswith("least")]
-    for side in "ab":
-        pairs = pairs.join(lines.select(F.col("line").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in minima]), side)
-    agreeing = reduce(add, [(F.col(f"{c}_a") == F.col(f"{c}_b")).cast("int") for c in minima])
-    pairs = written(pairs.where(agreeing >= AGREEING).select("a", "b"), "line-pairs")
 
-    wanted = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line").select("line", *_place(F.col("first")))
+def _texts(wanted: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """``line`` and ``body`` of each wanted line, read again where it first occurs."""
+    wanted = lines.join(wanted, "line").select("line", *_place(F.col("first")))
     wanted = written(wanted.groupBy("id").agg(F.collect_list(F.struct("line", "at")).alias("wanted")), "line-places")
     bodies = docs.join(wanted, "id").select(F.split("text", "\n").alias("lines"), "wanted")
     picked = F.transform("wanted", lambda x: F.struct(x["line"].alias("line"), F.get("lines", x["at"]).alias("body")))
     # Rows that share an id are copies of one document.
-    texts = written(bodies.select(F.inline(picked)).where("body IS NOT NULL").dropDuplicates(["line"]), "line-texts")
+    return written(bodies.select(F.inline(picked)).where("body IS NOT NULL").dropDuplicates(["line"]), "line-texts")
 
+
+def _alike(pairs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs of lines that share enough of their shingles."""
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), lines, docs)
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("line").alias(side), F.col("body").alias(f"body_{side}")), side)
     # Rows made by inline keep the sets, where a filter would be given their expressions to compute again.

@@ -190,6 +190,25 @@ def test_alike_lines_meet_among_many_that_share_a_part(spark):
     assert kept == set(range(0, 120, 2))
 
 
+def test_unlike_lines_of_a_crowd_are_not_read_again(spark, monkeypatch):
+    # Made-up lines: all come from one, each with other words changed, so that many meet and none are alike.
+    base = prose(60, 600).split()
+    draw = random.Random(12)
+    rows = []
+    for i in range(200):
+        words = list(base)
+        for at in draw.sample(range(60), 12):
+            words[at] = draw.choice(WORDS)
+        rows.append((i, " ".join(words)))
+    rows.append((200, rows[150][1] + " end"))
+    compared = []
+    alike = line_dedup._alike
+    monkeypatch.setattr(line_dedup, "_alike", lambda pairs, *rest: compared.append(pairs.count()) or alike(pairs, *rest))
+    kept = {r.doc_id for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, EMPTY)).collect()}
+    assert kept == set(range(200))
+    assert sum(compared) < len(rows)
+
+
 def test_repeated_passages_are_found(docs):
     found = {r.doc_id: r.passages for r in passages.repeated_passages(docs).collect()}
     assert set(found) == {1, 2, 3, 9}
