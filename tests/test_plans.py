@@ -76,3 +76,14 @@ def test_top_cases_sorts_only_the_top_rows(spark, data_dir):
 def test_granted_ranking_has_no_single_partition_window_over_rows(spark, data_dir):
     df = granted.granted_periods_ranked(spark, f"{data_dir}/sf0.01")
     assert df.count() > 0
+
+
+# Jobs that sum with nearly as many groups as rows.
+FINE_SUMS = [
+    paid.paid_by_month_and_type,
+]
+
+
+@pytest.mark.parametrize("build", FINE_SUMS)
+def test_fine_sums_keep_small_partitions(spark, data_dir, build):
+    assert "REPARTITION_BY_NUM" in _plan(build(spark, f"{data_dir}/sf0.001"))
