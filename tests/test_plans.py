@@ -81,6 +81,7 @@ def test_granted_ranking_has_no_single_partition_window_over_rows(spark, data_di
 # Jobs that sum with nearly as many groups as rows.
 FINE_SUMS = [
     paid.paid_by_month_and_type,
+    lambda spark, root: paid.case_statements(Ledger.parquet(spark, root)),
 ]
 
 
