@@ -82,6 +82,7 @@ def test_granted_ranking_has_no_single_partition_window_over_rows(spark, data_di
 FINE_SUMS = [
     paid.paid_by_month_and_type,
     lambda spark, root: paid.case_statements(Ledger.parquet(spark, root)),
+    paid.planned_forecast_by_month_and_type,
 ]
 
 
