@@ -7,7 +7,7 @@ import pytest
 from aidledger.model import Ledger
 from aidledger.operators import reports as R
 from aidledger.operators.reshape import number_rows
-from aidledger.plans import granted, paid
+from aidledger.plans import granted, paid, report_xml
 
 
 def _plan(df) -> str:
@@ -83,6 +83,7 @@ FINE_SUMS = [
     paid.paid_by_month_and_type,
     lambda spark, root: paid.case_statements(Ledger.parquet(spark, root)),
     paid.planned_forecast_by_month_and_type,
+    report_xml.build_paid_by_date_xml,
 ]
 
 
