@@ -84,6 +84,7 @@ FINE_SUMS = [
     lambda spark, root: paid.case_statements(Ledger.parquet(spark, root)),
     paid.planned_forecast_by_month_and_type,
     report_xml.build_paid_by_date_xml,
+    lambda spark, root: R.paid_items(Ledger.parquet(spark, root)),
 ]
 
 
