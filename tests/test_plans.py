@@ -85,6 +85,7 @@ FINE_SUMS = [
     paid.planned_forecast_by_month_and_type,
     report_xml.build_paid_by_date_xml,
     lambda spark, root: R.paid_items(Ledger.parquet(spark, root)),
+    paid.paid_items_flat,
 ]
 
 
