@@ -86,6 +86,7 @@ FINE_SUMS = [
     report_xml.build_paid_by_date_xml,
     lambda spark, root: R.paid_items(Ledger.parquet(spark, root)),
     paid.paid_items_flat,
+    lambda spark, root: R.report_paid_by_date(Ledger.parquet(spark, root)),
 ]
 
 
