@@ -87,6 +87,7 @@ FINE_SUMS = [
     lambda spark, root: R.paid_items(Ledger.parquet(spark, root)),
     paid.paid_items_flat,
     lambda spark, root: R.report_paid_by_date(Ledger.parquet(spark, root)),
+    lambda spark, root: report_xml.paid_by_date_element(R.paid_by_date(Ledger.parquet(spark, root), "Utbetald")),
 ]
 
 
