@@ -7,7 +7,7 @@ import pytest
 from aidledger.model import Ledger
 from aidledger.operators import reports as R
 from aidledger.operators.reshape import number_rows
-from aidledger.plans import granted, paid, report_xml
+from aidledger.plans import granted, paid, report_xml, reports
 
 
 def _plan(df) -> str:
@@ -88,6 +88,7 @@ FINE_SUMS = [
     paid.paid_items_flat,
     lambda spark, root: R.report_paid_by_date(Ledger.parquet(spark, root)),
     lambda spark, root: report_xml.paid_by_date_element(R.paid_by_date(Ledger.parquet(spark, root), "Utbetald")),
+    reports.sum_by_date_and_type,
 ]
 
 
