@@ -89,6 +89,7 @@ FINE_SUMS = [
     lambda spark, root: R.report_paid_by_date(Ledger.parquet(spark, root)),
     lambda spark, root: report_xml.paid_by_date_element(R.paid_by_date(Ledger.parquet(spark, root), "Utbetald")),
     reports.sum_by_date_and_type,
+    lambda spark, root: R.paid_by_date(Ledger.parquet(spark, root), "Planerad"),
 ]
 
 
