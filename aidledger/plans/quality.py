@@ -113,7 +113,7 @@ FROM payment_periods WHERE period_end IS NULL OR period_end < period_start
 
 
 def _copies(df: DataFrame, source: str, id_column: str) -> DataFrame:
-    counted = df.groupBy(F.col(id_column).alias("period_id"), "rate_id").agg(
+    counted = L.spread(df, id_column).groupBy(F.col(id_column).alias("period_id"), "rate_id").agg(
         F.count(F.lit(1)).alias("copies")
     )
     return counted.where(F.col("copies") >= 2).select(F.lit(source).alias("source"), "period_id", "rate_id", "copies")

@@ -7,7 +7,7 @@ import pytest
 from aidledger.model import Ledger
 from aidledger.operators import reports as R
 from aidledger.operators.reshape import number_rows
-from aidledger.plans import granted, paid, report_xml, reports
+from aidledger.plans import granted, paid, quality, report_xml, reports
 
 
 def _plan(df) -> str:
@@ -90,6 +90,7 @@ FINE_SUMS = [
     lambda spark, root: report_xml.paid_by_date_element(R.paid_by_date(Ledger.parquet(spark, root), "Utbetald")),
     reports.sum_by_date_and_type,
     lambda spark, root: R.paid_by_date(Ledger.parquet(spark, root), "Planerad"),
+    quality.duplicate_bridge_rows,
 ]
 
 
