@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 
 from aidledger.session import run_folder
 
+# Rows, of 64 bits each, in the table that tells which keys may have a match.
+MASKS = 1 << 20
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` below ``root``."""
@@ -25,6 +28,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def possibly_in(rows: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose columns ``by`` may have a match in ``wanted``: all that have one, and few others.
+
+    A join of two large tables shuffles every row, also those without a match.
+    Here each wanted key sets a bit in a table of bounded size that every task
+    gets, so rows with long texts can be left out before they are shuffled.
+    """
+    hashed = F.xxhash64(*by)
+    place = hashed.bitwiseAND(MASKS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    masks = wanted.select(place.alias("__place"), bit.alias("__bit")).groupBy("__place").agg(F.bit_or("__bit").alias("__bits"))
+    return rows.join(F.broadcast(masks), (place == F.col("__place")) & (F.col("__bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def keeping_columns(docs: DataFrame, used: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``work`` keeps of ``docs``, with their columns as they were.
 

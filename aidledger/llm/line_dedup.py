@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidledger.llm.components import components
-from aidledger.llm.corpus import read_table, written
+from aidledger.llm.corpus import possibly_in, read_table, written
 
 # Characters of a shingle.
 SHINGLE = 5
@@ -184,12 +184,11 @@ def _sides(rows: DataFrame) -> list[DataFrame]:
 
 def _texts(wanted: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
     """``line`` and ``body`` of each wanted line, read again where it first occurs."""
-    wanted = lines.join(wanted, "line").select("line", *_place(F.col("first")))
-    wanted = written(wanted.groupBy("id").agg(F.collect_list(F.struct("line", "at")).alias("wanted")), "line-places")
-    bodies = docs.join(wanted, "id").select(F.split("text", "\n").alias("lines"), "wanted")
-    picked = F.transform("wanted", lambda x: F.struct(x["line"].alias("line"), F.get("lines", x["at"]).alias("body")))
+    wanted = written(lines.join(wanted, "line").select("line", *_place(F.col("first"))), "line-places")
+    bodies = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "body"))
+    bodies = possibly_in(bodies, wanted, ["id", "at"]).join(wanted, ["id", "at"])
     # Rows that share an id are copies of one document.
-    return written(bodies.select(F.inline(picked)).where("body IS NOT NULL").dropDuplicates(["line"]), "line-texts")
+    return written(bodies.select("line", "body").dropDuplicates(["line"]), "line-texts")
 
 
 def _alike(pairs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:

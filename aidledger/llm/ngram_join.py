@@ -10,18 +10,26 @@ quote do not bring unlike documents together.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aidledger.llm.components import components
-from aidledger.llm.corpus import byte_slices, read_table, with_text_columns, written
+from aidledger.llm.corpus import byte_slices, possibly_in, read_table, with_text_columns, written
 
 # At most so many n-grams are known as frequent; they only change the order.
 FREQUENT = 1 << 20
+# Numbers of 64 bits in a sketch.  Each n-gram of a set flips one bit, so two sketches differ in no
+# more bits than there are n-grams that only one of the sets has.
+SKETCH = 8
+
+_SKETCH = [f"sketch{i}" for i in range(SKETCH)]
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], "u8")
@@ -46,6 +54,18 @@ def ngram_set(text: str, size: int) -> np.ndarray:
     return np.unique(mixed(total))
 
 
+def sketch(grams: np.ndarray) -> list[int]:
+    """The sketch of a set of n-grams."""
+    flips = np.bincount((grams % np.uint64(64 * SKETCH)).astype("i8"), minlength=64 * SKETCH) & 1
+    return np.packbits(flips.astype("u1")).view("i8").tolist()
+
+
+def near(a: str, b: str, percent: int) -> Column:
+    """Whether two sets may share enough by their sizes and sketches, in columns that end in ``a`` and ``b``."""
+    own = reduce(add, [F.bit_count(F.col(s + a).bitwiseXOR(F.col(s + b))) for s in _SKETCH])
+    return (100 + percent) * own <= (100 - percent) * (F.col("n" + a) + F.col("n" + b))
+
+
 def frequent_ngrams(docs: DataFrame, text: str, size: int) -> np.ndarray:
     """The most frequent n-grams of all documents, at most ``FREQUENT``.
 
@@ -75,13 +95,14 @@ def frequent_ngrams(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
 
 def with_sets(docs: DataFrame, text: str, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``docs`` without texts, plus the size, a digest and the first n-grams of each document's set."""
+    """``docs`` without texts, plus the size, a digest, the first n-grams and the sketch of each document's set."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     fields = [
         T.StructField("n", T.LongType()),
         T.StructField("digest_a", T.LongType()),
         T.StructField("digest_b", T.LongType()),
         T.StructField("first", T.ArrayType(T.LongType())),
+        *[T.StructField(s, T.LongType()) for s in _SKETCH],
     ]
 
     def start():
@@ -99,7 +120,7 @@ def with_sets(docs: DataFrame, text: str, size: int, percent: int, frequent: np.
                 # Places in the common order: frequent n-grams last.
                 places = np.sort((grams >> np.uint64(2)) | (often.astype("u8") << np.uint64(62)))
                 digests = [int(x.sum(dtype="u8").view("i8")) for x in (mixed(grams), mixed(grams * _FACTORS[1]))]
-                rows.append((len(grams), *digests, places[:first].view("i8")))
+                rows.append((len(grams), *digests, places[:first].view("i8"), *sketch(grams)))
             return [list(column) for column in zip(*rows)]
 
         return work
@@ -113,6 +134,7 @@ def possible(pairs: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
     Up to the place where the shorter list of first n-grams ends, all that the
     sets share is known; beyond it, they share at most what the smaller rest holds.
     """
+    owners = possibly_in(owners, pairs.select(F.explode(F.array("a", "b")).alias("owner")), ["owner"])
     one, two = (owners.select(F.col("owner").alias(k), F.col("n").alias(f"n_{k}"), F.col("first").alias(f"first_{k}")) for k in "ab")
     both = pairs.join(one, "a").join(two, "b")
     both = both.withColumn("end", F.least(F.element_at("first_a", -1), F.element_at("first_b", -1)))
@@ -128,7 +150,7 @@ def overlaps(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     sparse matrix, and counts the columns they share.
     """
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.dropDuplicates(["id"]).join(needed, "id", "left_semi")
+    texts = possibly_in(docs, needed, ["id"]).dropDuplicates(["id"]).join(needed, "id", "left_semi")
     grams = [T.StructField("grams", T.BinaryType())]
     sets = with_text_columns(
         texts, "text", grams, lambda: lambda ts: [[ngram_set(t, size).tobytes() for t in ts]], keep_text=False
@@ -162,7 +184,9 @@ def alike_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = written(with_sets(docs, "text", size, percent, frequent_ngrams(docs, "text", size)), "ngram-sets")
     same = ["n", "digest_a", "digest_b"]
-    owners = sets.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("owner"), F.any_value("first").alias("first"))
+    owners = sets.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(
+        F.min("id").alias("owner"), *[F.any_value(c).alias(c) for c in ("first", *_SKETCH)]
+    )
     owners = written(owners, "ngram-owners")
 
     # Who shares one of the first n-grams: each list has a head, which alike lists have in common.
@@ -182,6 +206,9 @@ def alike_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     # First every member against the head of its list.
     tried = lists.where((F.col("owner") != F.col("head")) & fits(F.col("n"), F.col("head_n")))
     tried = tried.select(*pair(F.col("owner"), F.col("head"))).distinct()
+    for k in "ab":
+        tried = tried.join(owners.select(F.col("owner").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("n", *_SKETCH)]), k)
+    tried = written(tried.where(near("_a", "_b", percent)).select("a", "b"), "ngram-pairs")
     tried = written(possible(tried, owners, percent), "ngram-pairs")
     links = written(overlaps(tried, docs, size, percent), "ngram-links")
     groups = components(links)
@@ -191,13 +218,14 @@ def alike_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         "gram", "owner", "n", F.coalesce("component", "owner").alias("component")
     )
     mixed_lists = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = written(placed.join(mixed_lists.where("low != high").select("gram"), "gram"), "ngram-open")
-    other = placed.select("gram", *[F.col(c).alias(f"{c}_2") for c in ("owner", "n", "component")])
-    rest = placed.join(other, "gram").where(
-        (F.col("owner") < F.col("owner_2")) & (F.col("component") != F.col("component_2")) & fits(F.col("n"), F.col("n_2"))
-    )
+    placed = placed.join(mixed_lists.where("low != high").select("gram"), "gram")
+    placed = written(placed.join(owners.select("owner", *_SKETCH), "owner"), "ngram-open")
+    # Pairs are judged where they meet, so that only those likely to link are shuffled.
+    other = placed.select("gram", *[F.col(c).alias(f"{c}_2") for c in placed.columns if c != "gram"])
+    apart = (F.col("owner") < F.col("owner_2")) & (F.col("component") != F.col("component_2"))
+    rest = placed.join(other, "gram").where(apart & fits(F.col("n"), F.col("n_2")) & near("", "_2", percent))
     rest = rest.select(*pair(F.col("owner"), F.col("owner_2"))).distinct().join(tried, ["a", "b"], "left_anti")
-    rest = written(possible(rest, owners, percent), "ngram-pairs")
+    rest = written(possible(written(rest, "ngram-pairs"), owners, percent), "ngram-pairs")
     if not rest.isEmpty():
         more = written(overlaps(rest, docs, size, percent), "ngram-links")
         groups = components(links.unionByName(more))

@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aidledger.llm import (
     byte_pairs,
     contamination,
+    corpus,
     embedding_links,
     languages,
     line_dedup,
@@ -209,6 +212,25 @@ def test_unlike_lines_of_a_crowd_are_not_read_again(spark, monkeypatch):
     assert sum(compared) < len(rows)
 
 
+def test_rows_without_a_match_are_left_out_before_a_join(spark):
+    rows = spark.range(20_000).select("id", (F.col("id") % 7).cast("int").alias("at"))
+    wanted = rows.where("id % 100 = 0")
+    found = corpus.possibly_in(rows, wanted, ["id", "at"])
+    kept = {r.id for r in found.collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 300
+    assert "Exchange hashpartitioning(id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sketches_never_part_sets_that_link(spark):
+    grams = ngram_join.mixed(np.arange(1, 1001, dtype="u8"))
+    # Of 1,000 n-grams in all, 850 are in both of the first two sets and 500 in both of the last two.
+    pairs = [(grams[:925], np.delete(grams, slice(0, 75))), (grams[:850], grams), (grams[:750], grams[250:])]
+    names = [s + k for k in "ab" for s in ("n_", *(f"sketch{i}_" for i in range(ngram_join.SKETCH)))]
+    rows = [(len(a), *ngram_join.sketch(a), len(b), *ngram_join.sketch(b)) for a, b in pairs]
+    table = spark.createDataFrame(rows, ", ".join(f"{n} long" for n in names))
+    assert [r[0] for r in table.select(ngram_join.near("_a", "_b", 85)).collect()] == [True, True, False]
+
+
 def test_repeated_passages_are_found(docs):
     found = {r.doc_id: r.passages for r in passages.repeated_passages(docs).collect()}
     assert set(found) == {1, 2, 3, 9}
