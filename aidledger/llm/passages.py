@@ -15,7 +15,7 @@ from difflib import SequenceMatcher
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +33,6 @@ LONGEST_GAP = 40
 # Words known before and after a seed.  Changed words can destroy the seeds next to them,
 # so a passage may begin this long before its first seed that is left.
 AROUND = 32
-# Words before or after a seed by which its many holders are told apart.
-LONGER_RUNS = (6, 16)
 
 _SPAN = pa.struct([("first", pa.int64()), ("end", pa.int64())])
 _PASSAGES = pa.schema([("doc_id", pa.int64()), ("n_repeated", pa.int64()), ("passages", pa.list_(_SPAN))])
@@ -66,6 +64,8 @@ def chain(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
     is longer in one text than in the other.  A match goes on from the best one
     that begins up to ``LONGEST_GAP`` words earlier in both texts.
     """
+    if len(here) == 1:
+        return [np.zeros(1, "i8")]
     order = np.lexsort((there, here)).tolist()
     here, there = here.tolist(), there.tolist()
     score, back = [1.0] * len(here), [-1] * len(here)
@@ -100,11 +100,9 @@ def alike_words(x: bytes, y: bytes) -> int:
 
 def equal_start(x: bytes, y: bytes) -> int:
     """How many words at the start of both are equal."""
-    low, high = 0, min(len(x), len(y))
-    while low < high:
-        middle = (low + high + 1) // 2
-        low, high = (middle, high) if x[:middle] == y[:middle] else (low, middle - 1)
-    return low
+    most = min(len(x), len(y))
+    differing = int.from_bytes(x[:most], "little") ^ int.from_bytes(y[:most], "little")
+    return ((differing & -differing).bit_length() - 1) // 8 if differing else most
 
 
 def reach(x: bytes, y: bytes) -> int:
@@ -116,11 +114,12 @@ def reach(x: bytes, y: bytes) -> int:
     score = 0.0
     while score > -2:
         for a, b in ((1, 1), (1, 0), (0, 1), (2, 2)):
-            run = equal_start(x[i + a :], y[j + b :])
-            if run > 1:
+            two = x[i + a : i + a + 2]
+            if len(two) == 2 and two == y[j + b : j + b + 2]:
                 break
         else:
             break
+        run = equal_start(x[i + a :], y[j + b :])
         i, j = i + a + run, j + b + run
         score += (1 - ALIKE) * run - ALIKE * max(a, b)
         if score > -1e-9:
@@ -155,8 +154,10 @@ def shared_stretches(here: np.ndarray, there: np.ndarray, words: bytes, around:
     ``words`` is the whole first document, ``around`` the words near each match in the other.
     """
     spans = []
+    all_own, all_other = here.tolist(), there.tolist()
     for found in chain(here, there):
-        own, other = here[found].tolist(), there[found].tolist()
+        found = found.tolist()
+        own, other = [all_own[m] for m in found], [all_other[m] for m in found]
         before = [around[m][: min(at, AROUND)] for m, at in zip(found, other)]
         after = [around[m][min(at, AROUND) :] for m, at in zip(found, other)]
         steps = []
@@ -166,7 +167,7 @@ def shared_stretches(here: np.ndarray, there: np.ndarray, words: bytes, around:
             between += before[i + 1][len(before[i + 1]) - length + len(between) :]
             x = words[own[i] : own[i + 1]]
             steps.append((alike_words(x, between), max(len(x), length)))
-        for first, last in alike_parts(steps):
+        for first, last in alike_parts(steps) if steps else [(0, 0)]:
             start, end = own[first], own[last] + SEED_WORDS
             head = reach(words[max(0, start - AROUND) : start][::-1], before[first][::-1])
             tail = reach(words[end : end + AROUND], after[last][SEED_WORDS:])
@@ -216,10 +217,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     Passages are spans of word positions, end exclusive, of ``PASSAGE_WORDS``
     words or more.  A seed that many documents hold is matched with the first and
-    the last of them, and with the first and the last of those that also hold the
-    words before or after it.  So documents meet over a passage whoever else holds
-    parts of it, and the work grows with the text and not with the pairs of
-    documents.  Documents with null or short texts share nothing; rows that share
+    the last of them, and with those of all its holders that agree with the document
+    on the most words before it and after it.  So no other holder shares a longer
+    stretch of equal words around the seed, and the work grows with the text and
+    not with the pairs of documents.  Documents with null or short texts share nothing; rows that share
     an id are taken for copies of one document.
     """
     seed = T.StructType([T.StructField("seed", T.LongType()), T.StructField("at", T.IntegerType())])
@@ -239,15 +240,13 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     every = written(every, "passage-seeds")
     texts, every = every.select("doc_id", "words"), every.select("doc_id", F.inline("seeds"))
     held = written(every.join(ends_of(every, "seed"), "seed"), "passage-holders")
-    # Where more than two places hold a seed, those that agree on more words before or after it meet as well.
+    # Where more than two places hold a seed, those that agree on the most words around it meet as well.
     crowded = held.where("places > 2").select("doc_id", "at", "seed").join(texts, "doc_id")
-    longer = []
-    for n in LONGER_RUNS:
-        begin = F.greatest(F.col("at") - n, F.lit(0))
-        longer.append(F.xxhash64("seed", F.lit(-n), F.substr("words", begin + 1, F.col("at") - begin)))
-        longer.append(F.xxhash64("seed", F.lit(n), F.substr("words", F.col("at") + SEED_WORDS + 1, F.lit(n))))
-    crowded = written(crowded.select("doc_id", "at", F.explode(F.array(*longer)).alias("run")), "passage-runs")
-    both = [h.select("doc_id", "at", F.inline(F.array("low", "high"))) for h in (held, crowded.join(ends_of(crowded, "run"), "run"))]
+    begin = F.greatest(F.col("at") - AROUND, F.lit(0))
+    before = F.reverse(F.decode(F.substr("words", begin + 1, F.col("at") - begin), "ISO-8859-1"))
+    after = F.substr("words", F.col("at") + SEED_WORDS + 1, F.lit(AROUND))
+    crowded = written(crowded.select("doc_id", "at", "seed", before.alias("before"), after.alias("after")), "passage-crowds")
+    both = [h.select("doc_id", "at", F.inline(F.array("low", "high"))) for h in (held, closest(crowded))]
     matches = written(both[0].union(both[1]).where("doc_id != other").distinct(), "passage-matches")
     begin = F.greatest(F.col("other_at") - AROUND, F.lit(0))
     around = F.substr("words", begin + 1, F.col("other_at") - begin + SEED_WORDS + AROUND).alias("around")
@@ -265,6 +264,31 @@ def ends_of(held: DataFrame, by: str) -> DataFrame:
     return ends.where("low.other != high.other")
 
 
+def closest(crowded: DataFrame) -> DataFrame:
+    """The places ``low`` and ``high`` of other documents that agree on the most words before, and after, each place.
+
+    ``crowded`` has places that share a ``seed`` and the words ``before`` (last
+    one first) and ``after`` it.  Places with all of these in common meet the
+    first and the last of their kind.  The others are sorted by the words on one
+    side, so that the nearest ones of other documents agree the longest there.
+    """
+    kind = F.xxhash64("seed", "before", "after").alias("kind")
+    place = F.struct(F.col("doc_id").alias("other"), F.col("at").alias("other_at"))
+    kinds = crowded.groupBy("seed", "before", "after").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    kinds = written(kinds.select("*", kind, (F.col("low.other") != F.col("high.other")).alias("shared")), "passage-kinds")
+    found = kinds.where("shared").select("kind", "low", "high")
+    for side in ("before", "after"):
+        ends = F.when(F.col("shared"), F.array("low", "high")).otherwise(F.array("low"))
+        rows = kinds.select("seed", side, "kind", "shared", F.explode(ends).alias("place"))
+        for name, order in (("low", [F.asc(side), F.asc("place")]), ("high", [F.desc(side), F.desc("place")])):
+            sort = Window.partitionBy("seed").orderBy(*order)
+            rows = rows.withColumn("last", F.lag("place").over(sort))
+            other = F.when(F.col("last.other") != F.col("place.other"), F.col("last"))
+            rows = rows.withColumn(name, F.last(other, ignorenulls=True).over(sort.rowsBetween(Window.unboundedPreceding, 0)))
+        found = found.union(rows.where("NOT shared").select("kind", "low", "high"))
+    return crowded.select("doc_id", "at", kind).join(found, "kind")
+
+
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """The documents that share long passages with others, and where, to cut or weigh them."""
     return repeated_passages(read_table(spark, root, "documents"))

@@ -268,6 +268,20 @@ def test_passages_are_found_though_others_hold_parts_of_them(spark):
     assert found == set(range(10000, 10060))
 
 
+def test_passages_are_found_whoever_holds_most_of_them(spark):
+    # Made-up texts: two documents share a passage; the first and the last document hold all but its start or end.
+    rows = []
+    for i in range(60):
+        passage = prose(52, 80000 + i).split()
+        part = passage[:44] if i % 2 else passage[8:]
+        for j, words in enumerate((part, passage, passage, part)):
+            at = 1000 * j + i
+            rows.append((at, " ".join([prose(40, 81000 + at), *words, prose(40, 91000 + at)])))
+    found = {r.doc_id: r.passages for r in passages.repeated_passages(spark.createDataFrame(rows, EMPTY)).collect()}
+    assert set(found) == {1000 * j + i for i in range(60) for j in (1, 2)}
+    assert {p.end - p.first for spans in found.values() for p in spans} <= {52, 53, 54}
+
+
 def test_embedding_links_equal_brute_force(spark):
     np = pytest.importorskip("numpy")
     make = np.random.default_rng(1)
