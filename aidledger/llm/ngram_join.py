@@ -66,6 +66,16 @@ def near(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * own <= (100 - percent) * (F.col("n" + a) + F.col("n" + b))
 
 
+def enough_left(a: str, b: str, percent: int) -> Column:
+    """Whether two sets may link if an n-gram is the first they share, in columns that end in ``a`` and ``b``.
+
+    They share no more than what is left of either after the n-grams ``before``
+    it.  Sets that link meet at the first one they share, so none is lost.
+    """
+    most = F.least(F.col("n" + a) - F.col("before" + a), F.col("n" + b) - F.col("before" + b))
+    return (100 + percent) * most >= percent * (F.col("n" + a) + F.col("n" + b))
+
+
 def frequent_ngrams(docs: DataFrame, text: str, size: int) -> np.ndarray:
     """The most frequent n-grams of all documents, at most ``FREQUENT``.
 
@@ -190,11 +200,13 @@ def alike_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     owners = written(owners, "ngram-owners")
 
     # Who shares one of the first n-grams: each list has a head, which alike lists have in common.
-    lists = owners.select(F.struct("owner", "n").alias("own"), F.explode("first").alias("gram"))
+    # 48 bits tell n-grams apart and leave zeros, which shuffles compress.
+    lists = owners.select("owner", "n", F.posexplode("first").alias("before", "gram"))
+    lists = lists.select(F.struct("owner", "n").alias("own"), "before", F.col("gram").bitwiseAND((1 << 48) - 1).alias("gram"))
     gram = Window.partitionBy("gram")
     head = F.min(F.struct(F.xxhash64("own.owner").alias("order"), "own")).over(gram)
-    lists = lists.select("gram", "own.*", head.alias("head"), F.count(F.lit(1)).over(gram).alias("members"))
-    lists = lists.where("members > 1").select("gram", "owner", "n", F.col("head.own.owner").alias("head"), F.col("head.own.n").alias("head_n"))
+    lists = lists.select("gram", "before", "own.*", head.alias("head"), F.count(F.lit(1)).over(gram).alias("members"))
+    lists = lists.where("members > 1").select("gram", "before", "owner", "n", F.col("head.own.owner").alias("head"), F.col("head.own.n").alias("head_n"))
     lists = written(lists, "ngram-lists")
 
     def fits(n, m):
@@ -215,7 +227,7 @@ def alike_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
 
     # Then all pairs of a list that the links so far leave in different components.
     placed = lists.join(groups.withColumnRenamed("node", "owner"), "owner", "left").select(
-        "gram", "owner", "n", F.coalesce("component", "owner").alias("component")
+        "gram", "before", "owner", "n", F.coalesce("component", "owner").alias("component")
     )
     mixed_lists = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = placed.join(mixed_lists.where("low != high").select("gram"), "gram")
@@ -223,7 +235,7 @@ def alike_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     # Pairs are judged where they meet, so that only those likely to link are shuffled.
     other = placed.select("gram", *[F.col(c).alias(f"{c}_2") for c in placed.columns if c != "gram"])
     apart = (F.col("owner") < F.col("owner_2")) & (F.col("component") != F.col("component_2"))
-    rest = placed.join(other, "gram").where(apart & fits(F.col("n"), F.col("n_2")) & near("", "_2", percent))
+    rest = placed.join(other, "gram").where(apart & enough_left("", "_2", percent) & near("", "_2", percent))
     rest = rest.select(*pair(F.col("owner"), F.col("owner_2"))).distinct().join(tried, ["a", "b"], "left_anti")
     rest = written(possible(written(rest, "ngram-pairs"), owners, percent), "ngram-pairs")
     if not rest.isEmpty():

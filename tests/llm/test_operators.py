@@ -231,6 +231,13 @@ def test_sketches_never_part_sets_that_link(spark):
     assert [r[0] for r in table.select(ngram_join.near("_a", "_b", 85)).collect()] == [True, True, False]
 
 
+def test_sets_that_first_meet_late_cannot_link(spark):
+    # Of two sets of 100 n-grams, 92 must be shared to make 85 % of the union.
+    rows = [(100, 8, 100, 0), (100, 0, 100, 9), (100, 3, 90, 0), (100, 0, 90, 3)]
+    table = spark.createDataFrame(rows, "n_a long, before_a int, n_b long, before_b int")
+    assert [r[0] for r in table.select(ngram_join.enough_left("_a", "_b", 85)).collect()] == [True, False, True, False]
+
+
 def test_repeated_passages_are_found(docs):
     found = {r.doc_id: r.passages for r in passages.repeated_passages(docs).collect()}
     assert set(found) == {1, 2, 3, 9}
