@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Pieces whose encodings a Python worker remembers; when full, it starts afresh.
 REMEMBERED_PIECES = 600_000
+# Longer ones hardly come again; a text without spaces is a single part.
+REMEMBERED_LENGTH = 64
 
 # Cuts a text at each space that a word or sign follows.
 before_word = re.compile(r" (?=\S)").split
@@ -50,7 +52,7 @@ class BytePairs:
         self.split = regex.compile(pattern).findall
         self._follows: dict[tuple[int, int], bool] = {}
         self._halves: dict[int, list[int]] = {}
-        self._pieces: dict[str, list[int]] = {}
+        self._pieces: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
     def merged(self, text: bytes, below: int = NEVER) -> list[int]:
@@ -108,15 +110,21 @@ class BytePairs:
         """Whether the token's own bytes encode to it."""
         return len(self.token[token]) == 1 or len(self.halves(token)) == 2
 
-    def encode_piece(self, piece: str) -> list[int]:
-        known = self._pieces.get(piece)
+    def encode_piece(self, piece: str) -> bytes:
+        """The ids of one piece, packed like those of a text."""
+        raw = piece.encode("utf-8", "surrogatepass")
+        whole = self.rank.get(raw)
+        return array("I", Prefixes(self).append(raw).ids() if whole is None else [whole]).tobytes()
+
+    def remembered_piece(self, piece: str) -> bytes:
+        """As ``encode_piece``, but a piece that is also a part of texts, or was seen before, is not encoded again."""
+        known = self._parts.get(piece[1:]) if piece[0] == " " else None
+        known = known or self._pieces.get(piece)
         if known is None:
-            raw = piece.encode("utf-8", "surrogatepass")
-            whole = self.rank.get(raw)
-            known = [whole] if whole is not None else Prefixes(self).append(raw).ids()
+            known = self.encode_piece(piece)
             if len(self._pieces) > REMEMBERED_PIECES:
                 self._pieces.clear()
-            if len(raw) <= 64:
+            if len(piece) <= REMEMBERED_LENGTH:
                 self._pieces[piece] = known
         return known
 
@@ -135,17 +143,22 @@ class BytePairs:
         except KeyError:
             if len(known) > REMEMBERED_PIECES:
                 known.clear()
+            del parts[1:]
             for part in rest:
-                if part not in known:
-                    known[part] = self._pack(" " + part)
-            parts = parts[:1] + [known[p] for p in rest]
+                packed = known.get(part)
+                if packed is None:
+                    packed = self._pack(" " + part)
+                    if len(part) <= REMEMBERED_LENGTH:
+                        known[part] = packed
+                parts.append(packed)
         return b"".join(parts)
 
     def _pack(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(text):
-            ids += self.encode_piece(piece)
-        return array("I", ids).tobytes()
+        pieces = self.split(text)
+        # A part of one piece is remembered as a part; kept as a piece too, it would take its memory twice.
+        if len(pieces) == 1:
+            return self._pieces.get(text) or self.encode_piece(text)
+        return b"".join(map(self.remembered_piece, pieces))
 
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_packed(text), "<u4").tolist()
