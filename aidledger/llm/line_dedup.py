@@ -80,16 +80,35 @@ def packed(minima: list[Column]) -> Column:
 
 def agreeing(rows: list[tuple[Column, Column]]) -> Column:
     """In how many places two signatures agree, given the packed rows of both."""
+    return reduce(add, [SIDE - F.bit_count(unlike(x, y)) for x, y in rows])
+
+
+def unlike(x: Column, y: Column) -> Column:
+    """The highest bit of each place in which two packed rows differ."""
     low = sum(((1 << (BITS - 1)) - 1) << (BITS * j) for j in range(SIDE))
     high = sum(1 << (BITS * (j + 1) - 1) for j in range(SIDE))
+    # Adding carries into the highest bit of a place wherever a lower one differs.
+    differing = x.bitwiseXOR(y)
+    carried = differing.bitwiseAND(F.lit(low)) + F.lit(low)
+    return carried.bitwiseOR(differing).bitwiseAND(F.lit(high))
+
+
+def band_places() -> list[list[int]]:
+    """For each band, which place it takes of each row."""
+    return [[(start + slope * i) % SIDE for i in range(SIDE)] for slope in range(SLOPES) for start in range(SIDE)]
+
+
+def first_meet_in(band: Column, rows: list[tuple[Column, Column]]) -> Column:
+    """Whether ``band`` is the number of the first band in which two signatures agree, given the packed rows of both."""
+    # Each row's bits are moved by its number, so that all rows fit into one number.
+    differing = reduce(add, [F.shiftright(unlike(x, y), i) for i, (x, y) in enumerate(rows)])
+    masks = [sum(1 << (BITS * (j + 1) - 1 - i) for i, j in enumerate(places)) for places in band_places()]
 
-    def places(x: Column, y: Column) -> Column:
-        # Adding carries into the highest bit of a place wherever a lower one differs.
-        differing = x.bitwiseXOR(y)
-        carried = differing.bitwiseAND(F.lit(low)) + F.lit(low)
-        return SIDE - F.bit_count(carried.bitwiseOR(differing).bitwiseAND(F.lit(high)))
+    def first(d: Column) -> Column:
+        return F.coalesce(*[F.when(d.bitwiseAND(F.lit(mask)) == 0, n) for n, mask in enumerate(masks)])
 
-    return reduce(add, [places(x, y) for x, y in rows])
+    # A lambda's variable is worked out once, not for every band.
+    return F.exists(F.array(differing), lambda d: first(d) == band)
 
 
 def sketches(texts: DataFrame) -> DataFrame:
@@ -126,13 +145,10 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     def minimum(i: int, j: int) -> Column:
         return F.shiftright(f"row{i}", BITS * j).bitwiseAND((1 << BITS) - 1)
 
-    bands = [
-        F.xxhash64(F.lit(slope * SIDE + start), *[minimum(i, (start + slope * i) % SIDE) for i in range(SIDE)])
-        for slope in range(SLOPES)
-        for start in range(SIDE)
-    ]
-    # 48 bits tell bands apart and leave zeros, which shuffles compress.
-    bands = distinct.select("line", F.explode(F.array(*[F.shiftrightunsigned(x, 16) for x in bands])).alias("band"))
+    bands = [F.xxhash64(*[minimum(i, j) for i, j in enumerate(places)]) for places in band_places()]
+    # 44 bits tell the bands of a number apart and leave zeros, which shuffles compress.
+    bands = [F.shiftrightunsigned(x, 20) * len(bands) + n for n, x in enumerate(bands)]
+    bands = distinct.select("line", F.explode(F.array(*bands)).alias("band"))
     band = Window.partitionBy("band")
     bands = bands.select("line", "band", F.min("line").over(band).alias("low"), F.max("line").over(band).alias("high"))
     bands = written(bands.where("low != high").drop("high"), "line-bands")
@@ -145,7 +161,8 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     pairs = others.select(F.col("low").alias("a"), F.col("line").alias("b")).distinct()
     for side in "ab":
         pairs = pairs.join(met.select(F.col("line").alias(side), *[F.col(f"row{i}").alias(f"row{i}_{side}") for i in range(SIDE)]), side)
-    same_places = agreeing([(F.col(f"row{i}_a"), F.col(f"row{i}_b")) for i in range(SIDE)])
+    rows = [(F.col(f"row{i}_a"), F.col(f"row{i}_b")) for i in range(SIDE)]
+    same_places = agreeing(rows)
     pairs = written(pairs.where(same_places >= AGREEING).select("a", "b"), "line-pairs")
     linked = written(_alike(pairs, met, docs), "line-links")
 
@@ -162,8 +179,10 @@ def first_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     a, b = _sides(joined.join(sketched, "line"))
     own = reduce(add, [F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in range(SKETCH)])
     likely = (100 + PERCENT) * own <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))
-    pairs = a.join(b, (F.col("band_a") == F.col("band_b")) & apart & likely & F.expr("line_a < line_b"))
-    pairs = written(pairs.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")).distinct(), "line-pairs")
+    # Lines that are alike meet in many bands; the first of them gives the pair.
+    once = first_meet_in(F.col("band_a") % len(band_places()), rows)
+    pairs = a.join(b, (F.col("band_a") == F.col("band_b")) & F.expr("line_a < line_b") & apart & likely & once)
+    pairs = written(pairs.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")), "line-pairs")
     linked = linked.union(_alike(pairs, met, docs))
 
     groups = components(linked).withColumnRenamed("node", "line")

@@ -74,6 +74,13 @@ def test_encoding_equals_merging_by_rank_and_decodes_exactly(spark, docs, ranks)
     assert byte_pairs.encode_texts(spark.createDataFrame([], EMPTY), ranks).count() == 0
 
 
+def test_encoder_remembers_each_word_once_and_no_long_ones(ranks):
+    pairs = byte_pairs.BytePairs(ranks)
+    text = " ".join(["", *WORDS, "x" * 5000])  # made-up words
+    assert pairs.decode(pairs.encode(text)).decode() == text
+    assert pairs._parts.keys() == set(WORDS) and not pairs._pieces
+
+
 def test_prefixes_follow_appends_and_edits(ranks):
     pairs = byte_pairs.pairs_of(ranks)
     prefixes = byte_pairs.Prefixes(pairs).append(b"undeni").append(b"ably")
@@ -212,6 +219,23 @@ def test_unlike_lines_of_a_crowd_are_not_read_again(spark, monkeypatch):
     assert sum(compared) < len(rows)
 
 
+def test_alike_lines_give_their_pair_in_the_first_band_they_share(spark):
+    pick, side, bits = random.Random(5), range(line_dedup.SIDE), line_dedup.BITS
+    rows, expected = [], []
+    for _ in range(60):
+        # Made-up signatures that agree in most places.
+        one = [[pick.randrange(1 << bits) for _ in side] for _ in side]
+        two = [[x if pick.random() < 0.8 else pick.randrange(1 << bits) for x in row] for row in one]
+        shared = [n for n, at in enumerate(line_dedup.band_places()) if all(one[i][j] == two[i][j] for i, j in enumerate(at))]
+        expected.append(shared[:1])
+        rows.append([sum(x << (bits * j) for j, x in enumerate(row)) for row in one + two])
+    table = spark.createDataFrame(rows, ", ".join(f"{x}{i} long" for x in "ab" for i in side))
+    signatures = [(F.col(f"a{i}"), F.col(f"b{i}")) for i in side]
+    bands = [F.when(line_dedup.first_meet_in(F.lit(n), signatures), n) for n in range(len(line_dedup.band_places()))]
+    found = table.select(F.array_compact(F.array(*bands)).alias("bands")).collect()
+    assert [r.bands for r in found] == expected
+
+
 def test_rows_without_a_match_are_left_out_before_a_join(spark):
     rows = spark.range(20_000).select("id", (F.col("id") % 7).cast("int").alias("at"))
     wanted = rows.where("id % 100 = 0")
