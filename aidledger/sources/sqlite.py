@@ -94,6 +94,14 @@ def _to_raw(value, kind: pa.DataType):
     return value
 
 
+def _to_array(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """A column of SQLite values; only one that mixes texts with numbers is converted value by value."""
+    try:
+        return pa.array(values, type=kind)
+    except (pa.ArrowInvalid, pa.ArrowTypeError):
+        return pa.array([_to_raw(v, kind) for v in values], type=kind)
+
+
 def _reader(table: str, schema: T.StructType, batch_rows: int):
     names = schema.fieldNames()
     kinds = [_raw_type(f.dataType) for f in schema.fields]
@@ -101,7 +109,7 @@ def _reader(table: str, schema: T.StructType, batch_rows: int):
     columns = ", ".join(_quote(n) for n in names)
 
     def flush(rows: list[tuple]) -> pa.RecordBatch:
-        arrays = [pa.array([_to_raw(r[i], k) for r in rows], type=k) for i, k in enumerate(kinds)]
+        arrays = [_to_array(values, k) for values, k in zip(zip(*rows), kinds)]
         return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import sqlite3
 
+import pyarrow as pa
+
 from aidledger.model import SCHEMAS
+from aidledger.sources import sqlite
 from aidledger.sources.sqlite import read_sqlite, sqlite_splits
 
 
@@ -59,3 +62,12 @@ def test_splits_follow_rows_and_not_rowid_values(spark, scratch):
     assert sqlite_splits(spark, files, "payments", rows_per_split=1).count() == 2
     rows = read_sqlite(spark, files, "payments", SCHEMAS["payments"], rows_per_split=1).collect()
     assert sorted((r.payment_id, r.status) for r in rows) == [(1, "a"), (10**11, "å")]
+
+
+def test_only_mixed_columns_are_converted_value_by_value(monkeypatch):
+    # Made-up values, as SQLite may hold them in one column.
+    mixed = sqlite._to_array(("a", 3, None, "å".encode()), pa.string())
+    assert mixed.to_pylist() == ["a", "3", None, "å"]
+    monkeypatch.delattr(sqlite, "_to_raw")
+    assert sqlite._to_array(("a", None, "å".encode()), pa.string()).to_pylist() == ["a", None, "å"]
+    assert sqlite._to_array((1, None), pa.int64()).to_pylist() == [1, None]
